@@ -172,64 +172,62 @@ def selected_series(series: DataFrame, picks: DataFrame) -> DataFrame:
                     label.alias("label")))
 
 
-def _series_arrays(series: DataFrame) -> DataFrame:
-    """Per series, realised values in month order, with count, deviations and their square sum.
-
-    A series holds at most one value per calendar date, so its array is
-    bounded by the length of the history.
+def _autocorrelations(series: DataFrame, max_lag: int) -> DataFrame:
+    """Autocorrelation r_k of each series for k = 0 .. min(max_lag, n - 1), with n and the square sum.
+
+    Realised values are ordered by month within a series; lags count rows.
+    One window pass per series computes deviations from the mean and their
+    products with the values k rows later (``lead``), so each lag costs one
+    column rather than a join; an aggregate then sums them per series.  r
+    is NULL for a constant series.
     """
-    pts = F.sort_array(F.collect_list(F.struct("fiscal_date", "realised")))
-    g = series.groupBy(*SERIES_KEY).agg(pts.alias("_pts"))
-    ys = F.transform("_pts", lambda p: p["realised"])
-    g = g.withColumn("_y", ys).withColumn("_n", F.size("_y"))
-    mean = F.aggregate("_y", F.lit(0.0), lambda a, y: a + y) / F.col("_n")
-    g = g.withColumn("_dev", F.transform("_y", lambda y: y - mean))
-    g = g.withColumn("_ss", F.aggregate("_dev", F.lit(0.0), lambda a, d: a + d * d))
-    return g
-
-
-def _acf_array(max_lag_col):
-    """Autocorrelations r_0..r_L of the deviations; NULL for a constant series."""
-    def r_k(k):
-        idx = F.sequence(F.lit(0), F.col("_n") - 1 - k)
-        cov = F.aggregate(idx, F.lit(0.0),
-                          lambda a, i: a + F.get("_dev", i) * F.get("_dev", i + k))
-        return F.when(F.col("_ss") != 0, cov / F.col("_ss"))
-    return F.transform(F.sequence(F.lit(0), max_lag_col), r_k)
+    part = Window.partitionBy(*SERIES_KEY)
+    ordered = part.orderBy("fiscal_date")
+    dev = F.col("realised") - F.avg("realised").over(part)
+    rows = series.select(*SERIES_KEY, "fiscal_date", dev.alias("_dev"))
+    products = [(F.col("_dev") * F.lead("_dev", k).over(ordered)).alias(f"_p{k}")
+                for k in range(max_lag + 1)]
+    rows = rows.select(*SERIES_KEY, *products)
+    sums = rows.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("n"),
+                                         *[F.sum(f"_p{k}").alias(f"_c{k}") for k in range(max_lag + 1)])
+    lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_c{k}").alias("cov"))
+                     for k in range(max_lag + 1)])
+    out = sums.select(*SERIES_KEY, "n", F.col("_c0").alias("_ss"), F.explode(lags).alias("_l"))
+    out = out.where(F.col("_l.lag") <= F.col("n") - 1)
+    r = F.when(F.col("_ss") != 0, F.col("_l.cov") / F.col("_ss"))
+    return out.select(*SERIES_KEY, "n", "_ss", F.col("_l.lag").cast("int").alias("lag"), r.alias("acf"))
 
 
 def demand_acf(series: DataFrame, max_lag: int = 12) -> DataFrame:
     """Autocorrelation of each series' realised demand by lag, with its 95% band.
 
     Lags count rows, so months missing from a series close up.  The band is
-    1.96 * sqrt((1 + 2 * sum of r_j^2 for 0 < j < k) / n), and 0 at lag 0.
+    1.96 * sqrt((1 + 2 * sum of r_j^2 for 0 < j < k) / n), and 0 at lag 0;
+    a constant series has NULL autocorrelations and bands beyond lag 1.
     """
-    g = _series_arrays(series)
-    g = g.withColumn("_L", F.least(F.lit(max_lag), F.col("_n") - 1))
-    g = g.withColumn("_r", _acf_array(F.col("_L")))
-
-    def band(k):
-        inner = F.filter(F.sequence(F.lit(0), F.col("_L")), lambda j: (j > 0) & (j < k))
-        sq = F.aggregate(inner, F.lit(0.0),
-                         lambda a, j: a + F.get("_r", j) * F.get("_r", j))
-        return F.when(k == 0, F.lit(0.0)).otherwise(
-            F.lit(1.96) * F.sqrt((F.lit(1.0) + F.lit(2.0) * sq) / F.col("_n")))
-
-    g = g.withColumn("_band", F.transform(F.sequence(F.lit(0), F.col("_L")), band))
-    out = g.select(*SERIES_KEY, F.posexplode(F.arrays_zip("_r", "_band")).alias("lag", "_z"))
-    return out.select(*SERIES_KEY, F.col("lag").cast("int").alias("lag"),
-                      F.col("_z._r").alias("acf"), F.col("_z._band").alias("band"))
+    r = _autocorrelations(series, max_lag)
+    before = (Window.partitionBy(*SERIES_KEY).orderBy("lag")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    squares = F.coalesce(F.sum(F.when(F.col("lag") > 0, F.col("acf") * F.col("acf"))).over(before),
+                         F.lit(0.0))
+    band = (F.when(F.col("lag") == 0, F.lit(0.0))
+            .when((F.col("_ss") == 0) & (F.col("lag") >= 2), F.lit(None).cast("double"))
+            .otherwise(F.lit(1.96) * F.sqrt((F.lit(1.0) + F.lit(2.0) * squares) / F.col("n"))))
+    return r.select(*SERIES_KEY, "lag", "acf", band.alias("band"))
 
 
 def demand_pacf(series: DataFrame, max_lag: int = 12) -> DataFrame:
     """Partial autocorrelation by the Durbin-Levinson recursion on the ACF.
 
     Lags run to min(max_lag, largest k below n / 2); the band is
-    1.96 / sqrt(n); a constant series gives NULL.
+    1.96 / sqrt(n); a constant series gives NULL.  The recursion runs on
+    each series' array of at most ``max_lag + 1`` autocorrelations.
     """
-    g = _series_arrays(series)
-    g = g.withColumn("_K", F.least(F.lit(max_lag), F.floor((F.col("_n") - 1) / 2).cast("int")))
-    g = g.withColumn("_r", _acf_array(F.col("_K")))
+    r = _autocorrelations(series, max_lag)
+    g = r.groupBy(*SERIES_KEY).agg(
+        F.first("n").alias("n"), F.first("_ss").alias("_ss"),
+        F.transform(F.sort_array(F.collect_list(F.struct("lag", "acf"))), lambda x: x["acf"]).alias("_r"))
+    g = g.withColumn("_K", F.least(F.lit(max_lag), F.floor((F.col("n") - 1) / 2).cast("int")))
 
     def step(acc, k):
         prev = acc["phi"]
@@ -249,14 +247,11 @@ def demand_pacf(series: DataFrame, max_lag: int = 12) -> DataFrame:
     lags = F.filter(F.sequence(F.lit(1), F.greatest(F.col("_K"), F.lit(1))),
                     lambda k: k <= F.col("_K"))
     pacf = F.aggregate(lags, start, step)["out"]
-    g = g.withColumn("_p", F.when(F.col("_ss") != 0, pacf))
-    g = g.withColumn("_p", F.coalesce(
-        F.col("_p"), F.transform(F.sequence(F.lit(0), F.col("_K")),
-                                 lambda k: F.lit(None).cast("double"))))
-    out = g.select(*SERIES_KEY, F.sqrt(F.col("_n").cast("double")).alias("_sqrt_n"),
-                   F.posexplode("_p").alias("lag", "pacf"))
+    nulls = F.transform(F.sequence(F.lit(0), F.col("_K")), lambda k: F.lit(None).cast("double"))
+    g = g.withColumn("_p", F.when(F.col("_ss") != 0, pacf).otherwise(nulls))
+    out = g.select(*SERIES_KEY, "n", F.posexplode("_p").alias("lag", "pacf"))
     return out.select(*SERIES_KEY, F.col("lag").cast("int").alias("lag"), "pacf",
-                      (F.lit(1.96) / F.col("_sqrt_n")).alias("band"))
+                      (F.lit(1.96) / F.sqrt(F.col("n").cast("double"))).alias("band"))
 
 
 def product_labels(variants: DataFrame) -> DataFrame:
