@@ -1,27 +1,319 @@
-"""Whole jobs: read inputs, compute, store the results and return them."""
+"""Whole jobs: read inputs, compute, store the results and return them.
+
+Stored tables go under ``store`` when given, otherwise to a folder derived
+from the input location under the session's work folder (the cluster's
+checkpoint folder), so reruns on the same inputs find their earlier output.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwise.functions.columns import PRICE_DECIMAL, VALUE_DECIMAL
+from stockwise.functions.stats import min_max_over
+from stockwise.operators import allocate as al
+from stockwise.operators import evaluate as ev
 from stockwise.operators import forecast as fc
-from stockwise.session import store_root
-from stockwise.sources.store import write_accuracy
-from stockwise.sources.tables import read_table
+from stockwise.operators import kpis as kp
+from stockwise.operators import parameters as pm
+from stockwise.operators import pareto as pa
+from stockwise.operators import profile as pr
+from stockwise.operators import solutions as sol
+from stockwise.operators import validate as va
+from stockwise.session import store_root, work_dir
+from stockwise.settings import DEFAULT_SETTINGS, PLAN_HORIZON, Horizon, PlanSettings
+from stockwise.sources import store as st
+from stockwise.sources.tables import PLANNING_TABLES, read_table, scan_inputs
+
+RUN = ("scenario", "iteration")
+RESULT_COLUMNS = ("scenario", "iteration", "s_total", "backlog_total", "service", "revenue",
+                  "distance", "pareto_class", "optimal")
+
 
+def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
+    work_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+# ------------------------------------------------------------------ forecasts
 
 def score_forecasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score one-month-ahead forecasts per series and save the metrics table.
 
     Reads the forecast history with its declared schema, pairs realised
     demand with the forecast issued one month before, scores each
-    (country, customer, product) series and writes the metrics to ``out``
-    (by default a folder for this input under the session's work folder),
+    (country, customer, product) series and writes the metrics to ``out``,
     replacing any earlier table.  Returns the stored table.
     """
     history = read_table(spark, root, "forecast_history")
     series = fc.forecast_vs_realised(fc.forecast_offsets(history), level=3, ahead=1)
     metrics = fc.forecast_accuracy(series, level=3)
     path = out or store_root(spark, "forecast_accuracy", root)
-    write_accuracy(metrics, path)
+    st.write_accuracy(metrics, path)
     return spark.read.parquet(path)
+
+
+# ----------------------------------------------------------------- parameters
+
+def build_parameters(inputs: dict[str, DataFrame], horizon: Horizon) -> dict[str, DataFrame]:
+    """The keyed parameter tables of one horizon."""
+    v = inputs["product_variants"]
+    return {
+        "stock_position": pm.stock_position(v, inputs["inventory"], inputs["safety_stock"]),
+        "forecast_grid": pm.forecast_grid(v, inputs["forecast"], horizon),
+        "site_capacity": pm.site_capacity(v, inputs["line_capacity"], horizon),
+        "supply_lanes": pm.supply_lanes(v),
+        "lane_lead_times": pm.lane_lead_times(inputs["lead_times"]),
+        "order_grid": pm.order_grid(v, inputs["open_orders"], horizon),
+        "unit_prices": pm.unit_prices(v, inputs["prices"]),
+        "index_sets": pm.index_sets(v),
+    }
+
+
+def missing_lookups(inputs: dict[str, DataFrame]) -> DataFrame:
+    """Variants without a safety-stock row (stock variants) or without any price row."""
+    v = inputs["product_variants"]
+    key = ["customer_id", "product_id"]
+    no_safety = (pm.stock_variants(v).join(inputs["safety_stock"], key, "left_anti")
+                 .withColumn("missing", F.lit("safety_stock")))
+    no_price = (v.select(*key).distinct().join(inputs["prices"], key, "left_anti")
+                .withColumn("missing", F.lit("price")))
+    return no_safety.unionByName(no_price)
+
+
+def prepare_parameters(spark: SparkSession, root: str, horizon: Horizon = PLAN_HORIZON,
+                       out: str | None = None) -> DataFrame:
+    """Turn the raw planning tables into stored parameter tables for one horizon.
+
+    Every input is read with its declared schema.  The job fails, before
+    writing anything, when a stock variant has no safety-stock row or a
+    variant has no price row.  Each table is stored with the horizon start
+    and length, so another horizon never reuses it; a rerun for the same
+    horizon replaces it.  Returns (table_name, rows) of the stored tables.
+    """
+    inputs = scan_inputs(spark, root, PLANNING_TABLES)
+    gaps = missing_lookups(inputs).limit(5).collect()
+    if gaps:
+        listed = ", ".join(f"{r['customer_id']}/{r['product_id']} ({r['missing']})" for r in gaps)
+        raise ValueError(f"variants without a required lookup row: {listed}")
+    tables = build_parameters(inputs, horizon)
+    base = out or store_root(spark, "parameters", root)
+    paths = st.save_parameters(tables, base, horizon.start, horizon.weeks)
+    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name, p in paths.items()]
+    out_df = counts[0]
+    for c in counts[1:]:
+        out_df = out_df.unionByName(c)
+    return out_df
+
+
+# ------------------------------------------------------------ stored plans
+
+def import_solutions(spark: SparkSession, root: str, store: str | None = None,
+                     horizon: Horizon = PLAN_HORIZON) -> DataFrame:
+    """Parse raw solver values, rank each scenario's iterations and store the scenario tables.
+
+    Per scenario it stores ``variables`` (the wide plan table with stock,
+    forecast and orders beside each cell), ``capacity`` (site capacity per
+    week) and ``results`` (Pareto class, distance and chosen plan per
+    iteration), results last.  A completely stored scenario is left
+    untouched; an incomplete one is written again.  The violation counts of
+    the plan checks are stored beside them as ``validation``.  Returns the
+    stored results of the scenarios in the input.
+    """
+    inputs = scan_inputs(spark, root, ("solver_values", *PLANNING_TABLES))
+    long = sol.ingest_solutions(inputs["solver_values"])
+    params = build_parameters(inputs, horizon)
+    wide = sol.solution_wide(long)
+    enriched = sol.scenario_enrich(wide, params["stock_position"], params["forecast_grid"],
+                                   params["order_grid"], horizon)
+    variables = wide.join(enriched.select(*RUN, *sol.CELL, "opening_stock", "safety_stock",
+                                          "forecast", "demand"), [*RUN, *sol.CELL])
+    scenarios = inputs["solver_values"].select("scenario").distinct()
+    capacity = scenarios.crossJoin(params["site_capacity"].select("site", "period", "capacity"))
+    results = pa.rank_iterations(sol.run_totals(long, inputs["prices"]))
+    base = store or store_root(spark, "scenarios", root)
+    written = st.write_scenarios(spark, {"variables": variables, "capacity": capacity,
+                                         "results": results}, base)
+    if written:
+        checks = {
+            "setup": va.check_setup(wide),
+            "safety_stock": va.check_safety_stock(wide, params["stock_position"]),
+            "stock_backlog": va.check_stock_backlog(wide),
+            "capacity": va.check_capacity(wide, params["site_capacity"]),
+            "demand": va.check_demand(wide, params["order_grid"]),
+            "plan_rules": va.check_plan_rules(wide, params["order_grid"], params["site_capacity"],
+                                              params["forecast_grid"], horizon),
+        }
+        summary = va.validation_summary(scenarios.where(F.col("scenario").isin(written)), checks)
+        (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("scenario").parquet(f"{base}/validation"))
+    stored = st.read_scenarios(spark, base, "results")
+    names = scenarios.select("scenario")
+    return stored.join(names, "scenario", "left_semi").select(*RESULT_COLUMNS)
+
+
+def read_scenarios(spark: SparkSession, root: str, pattern: str = "*",
+                   stores: list[str] | None = None) -> DataFrame:
+    """Stored results of the scenarios whose names match ``pattern`` (all by default).
+
+    Reads the given store roots, or the store of ``root``'s imported
+    solutions (importing them first if needed).  Only completely stored
+    scenarios count; the result is empty when none match.
+    """
+    if stores is None:
+        import_solutions(spark, root)
+        stores = [store_root(spark, "scenarios", root)]
+    cols = ("scenario", "iteration", "service", "revenue", "pareto_class", "optimal")
+    stored = st.read_scenarios(spark, stores, "results", pattern)
+    if stored is None:
+        schema = ("scenario string, iteration int, service double, revenue double, "
+                  "pareto_class int, optimal int")
+        return spark.createDataFrame([], schema)
+    return stored.select(*cols)
+
+
+def compare_scenarios(spark: SparkSession, root: str, stores: list[str] | None = None) -> DataFrame:
+    """Score each stored scenario's first, last and chosen plans on four normalised measures.
+
+    Loads every completely stored scenario (importing ``root``'s solver
+    output first when no store is given), then scales service, revenue, mean
+    lane fill rate and setups (fewer is better) to 0..1 across all scenarios.
+    """
+    if stores is None:
+        import_solutions(spark, root)
+        stores = [store_root(spark, "scenarios", root)]
+    results = st.read_scenarios(spark, stores, "results")
+    variables = st.read_scenarios(spark, stores, "variables")
+    if results is None:
+        schema = ("scenario string, role string, iteration int, service_score double, "
+                  "revenue_score double, fill_score double, setup_score double")
+        return spark.createDataFrame([], schema)
+    lanes = (variables.groupBy(*RUN, "site", "customer_id", "affiliate_type", "product_id")
+             .agg(F.sum("qty").alias("qty"), F.sum("demand").alias("demand")))
+    mean = lanes.groupBy(*RUN).agg(F.avg(F.when(F.col("demand") > 0, F.col("qty") / F.col("demand")))
+                                   .alias("mean_fill"))
+
+    fill = min_max_over(mean, "mean_fill").select(*RUN, "mean_fill", "score")
+    setups = variables.select(*RUN, F.col("setup").alias("value"))
+    return kp.scenario_profile(pa.representative_iterations(results), kp.normalised_service(results),
+                               kp.normalised_revenue(results), fill, kp.normalised_setup_cost(setups))
+
+
+# -------------------------------------------------------------- planning run
+
+def score_plans(plan: DataFrame, params: dict[str, DataFrame], horizon: Horizon,
+                settings: PlanSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exact totals of each plan, plus its projection and unmet orders.
+
+    Returns (totals, projection, unmet); totals hold s_total, backlog_total,
+    service, revenue, unmet and objective per run as decimals.
+    """
+    arrivals = ev.plan_arrivals(plan, params["lane_lead_times"], horizon)
+    projection = ev.inventory_projection(plan, params["stock_position"], params["forecast_grid"],
+                                         arrivals, params["supply_lanes"], horizon)
+    unmet = ev.unmet_orders(plan, params["order_grid"], params["supply_lanes"])
+    service = projection.groupBy(*RUN).agg(
+        F.sum(F.col("stock_service").cast(VALUE_DECIMAL)).alias("s_total"),
+        F.sum(F.col("backlog_ratio").cast(VALUE_DECIMAL)).alias("backlog_total"))
+    revenue = (plan.join(params["unit_prices"], ["customer_id", "affiliate_type", "product_id"], "left")
+               .groupBy(*RUN).agg(F.sum(F.col("qty").cast("decimal(20,0)")
+                                        * F.col("price").cast(PRICE_DECIMAL)).alias("revenue")))
+    lost = unmet.groupBy(*RUN).agg(F.sum("unmet").alias("unmet"))
+    zero = F.lit(0).cast(VALUE_DECIMAL)
+    totals = (plan.select(*RUN).distinct().join(service, list(RUN), "left")
+              .join(revenue, list(RUN), "left").join(lost, list(RUN), "left")
+              .select(*RUN, F.coalesce("s_total", zero).alias("s_total"),
+                      F.coalesce("backlog_total", zero).alias("backlog_total"),
+                      F.coalesce("revenue", F.lit(0).cast(PRICE_DECIMAL)).alias("revenue"),
+                      F.coalesce("unmet", F.lit(0)).cast("bigint").alias("unmet")))
+    penalty = F.lit(str(settings.penalty)).cast("decimal(10,4)")
+    totals = (totals.withColumn("service", F.col("s_total") - F.col("backlog_total"))
+              .withColumn("objective", F.col("revenue") - penalty * F.col("unmet").cast("decimal(20,0)")))
+    return totals, projection, unmet
+
+
+def plan_scenario(spark: SparkSession, root: str, scenario: str = "base", capacity_factor: float = 1.0,
+                  store: str | None = None, horizon: Horizon = PLAN_HORIZON,
+                  settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Plan one scenario end to end and store it.
+
+    Builds the parameter tables (capacity scaled by ``capacity_factor``),
+    generates one candidate plan per service share, scores every candidate,
+    sweeps service thresholds down from the best service plan (iteration 1),
+    picks the best penalised revenue per threshold, ranks the iterations on
+    the service/revenue front and stores variables, capacity and results.
+    Each distinct plan's cells are stored once, under the first iteration
+    that chose it.  Returns the stored results (with the chosen
+    ``candidate`` share of each iteration).
+    """
+    inputs = scan_inputs(spark, root, PLANNING_TABLES)
+    params = build_parameters(inputs, horizon)
+    if capacity_factor != 1.0:
+        params["site_capacity"] = params["site_capacity"].withColumn(
+            "capacity", F.floor(F.col("capacity") * F.lit(capacity_factor)).cast("bigint"))
+    shares = al.service_shares(spark)
+    committed = al.committed_allocation(params["order_grid"], params["site_capacity"])
+    reqs = al.net_requirements(params["stock_position"], params["forecast_grid"],
+                               params["supply_lanes"], params["lane_lead_times"], horizon)
+    service = al.allocate_service_first(reqs, committed, shares)
+    best = al.site_best_variant(inputs["product_variants"], params["unit_prices"])
+    orders, surplus = al.allocate_revenue_first(params["order_grid"], params["unit_prices"], best,
+                                                committed, service, shares, settings.penalty)
+    candidates = al.candidate_plans(params["order_grid"], committed, service, orders, surplus, shares)
+    plan = _checkpoint(spark, candidates.withColumn("scenario", F.lit(scenario))
+                       .withColumnRenamed("candidate", "iteration"))
+    totals, projection, unmet = score_plans(plan, params, horizon, settings)
+    totals = _checkpoint(spark, totals)
+
+    # Iteration 1 is the best service plan; thresholds step down from its service.
+    anchor = (totals.orderBy(F.col("service").desc(), F.col("objective").desc(), F.col("iteration"))
+              .limit(1).select("scenario", F.col("iteration").alias("candidate"), "service"))
+    thresholds = pa.epsilon_thresholds(anchor.withColumn("iteration", F.lit(1)),
+                                       settings.step, settings.floor)
+    picks = pa.epsilon_select(thresholds, totals.select("scenario", "iteration", "service", "objective"),
+                              settings.threshold_slack)
+    chosen = (anchor.select("scenario", F.lit(1).alias("iteration"), "candidate")
+              .unionByName(picks.select("scenario", "iteration", "candidate")))
+    per_iteration = chosen.join(totals.withColumnRenamed("iteration", "candidate"),
+                                ["scenario", "candidate"])
+    ranked = pa.rank_iterations(per_iteration.select(*RUN, "s_total", "backlog_total", "service", "revenue"))
+    results = ranked.join(chosen, list(RUN))
+
+    first_use = chosen.groupBy("scenario", "candidate").agg(F.min("iteration").alias("iteration"))
+    cells = plan.withColumnRenamed("iteration", "candidate").join(first_use, ["scenario", "candidate"])
+    proj = projection.withColumnRenamed("iteration", "candidate")
+    lost = unmet.withColumnRenamed("iteration", "candidate")
+    type1 = F.col("affiliate_type") == 1
+    variables = (cells.join(proj, ["scenario", "candidate", "customer_id", "product_id", "period"], "left")
+                 .join(lost, ["scenario", "candidate", "site", "customer_id", "product_id"], "left")
+                 .join(params["stock_position"], ["customer_id", "product_id"], "left")
+                 .join(params["forecast_grid"], ["customer_id", "product_id", "period"], "left")
+                 .join(params["order_grid"], list(sol.CELL), "left")
+                 .select("scenario", "iteration", "candidate", *sol.CELL,
+                         F.col("qty").cast("double").alias("qty"),
+                         (F.col("qty") > 0).cast("double").alias("setup"),
+                         *[F.when(type1, F.col(c)).alias(c) for c in
+                           ("on_hand", "backlog", "stock_service", "backlog_ratio", "below_safety")],
+                         F.when(type1 & (F.col("period") == horizon.start), F.col("unmet")).alias("unmet"),
+                         F.when(F.col("period") == horizon.start, F.col("opening_stock"))
+                         .otherwise(F.when(F.col("opening_stock").isNotNull(), F.lit(0)))
+                         .cast("bigint").alias("opening_stock"),
+                         "safety_stock", "forecast",
+                         F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand")))
+    capacity = params["site_capacity"].select(F.lit(scenario).alias("scenario"), "site", "period", "capacity")
+    base = store or store_root(spark, "planned", root)
+    st.write_scenarios(spark, {"variables": variables, "capacity": capacity, "results": results}, base)
+    stored = st.read_scenarios(spark, base, "results", scenario)
+    return stored.select(*RESULT_COLUMNS, "candidate")
+
+
+# ------------------------------------------------------------------ profile
+
+def profile_demand(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Counts of products, customers, lines and sites, yearly demand and mean lead time."""
+    variants, lines, forecast, leads = (read_table(spark, root, n) for n in
+                                        ("product_variants", "line_capacity", "forecast", "lead_times"))
+    return pr.dataset_summary(variants, lines, forecast, leads, year)

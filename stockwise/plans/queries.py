@@ -532,3 +532,62 @@ def shipments_with_region(spark: SparkSession, root: str) -> DataFrame:
 def lead_time_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Lead-time box statistics per region and transport mode."""
     return pr.lead_time_distribution(shipments_with_region(spark, root))
+
+
+# ------------------------------------------------------------- allocation
+
+def _allocation_inputs(spark: SparkSession, root: str):
+    from stockwise.operators import allocate as al
+    from stockwise.sources.tables import PLANNING_TABLES, scan_inputs
+    from stockwise.plans.jobs import build_parameters
+    inputs = scan_inputs(spark, root, PLANNING_TABLES)
+    params = build_parameters(inputs, PLAN_HORIZON)
+    committed = al.committed_allocation(params["order_grid"], params["site_capacity"])
+    return al, inputs, params, committed
+
+
+def committed_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity left per site and week after the non-stock orders."""
+    _, _, _, committed = _allocation_inputs(spark, root)
+    return committed.select("site", "period", "committed", "setups", "residual", "infeasible")
+
+
+def net_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly production each stock lane needs to hold safety stock."""
+    al, _, p, _ = _allocation_inputs(spark, root)
+    return al.net_requirements(p["stock_position"], p["forecast_grid"], p["supply_lanes"],
+                               p["lane_lead_times"], PLAN_HORIZON)
+
+
+def allocate_service_first(spark: SparkSession, root: str) -> DataFrame:
+    """Service lots of every share of residual capacity."""
+    al, _, p, committed = _allocation_inputs(spark, root)
+    reqs = al.net_requirements(p["stock_position"], p["forecast_grid"], p["supply_lanes"],
+                               p["lane_lead_times"], PLAN_HORIZON)
+    return al.allocate_service_first(reqs, committed, al.service_shares(spark)).drop("setup_loss")
+
+
+def _lots(spark: SparkSession, root: str):
+    al, inputs, p, committed = _allocation_inputs(spark, root)
+    shares = al.service_shares(spark)
+    reqs = al.net_requirements(p["stock_position"], p["forecast_grid"], p["supply_lanes"],
+                               p["lane_lead_times"], PLAN_HORIZON)
+    service = al.allocate_service_first(reqs, committed, shares)
+    best = al.site_best_variant(inputs["product_variants"], p["unit_prices"])
+    orders, surplus = al.allocate_revenue_first(p["order_grid"], p["unit_prices"], best, committed,
+                                                service, shares)
+    return al, p, committed, shares, service, orders, surplus
+
+
+def allocate_revenue_first(spark: SparkSession, root: str) -> DataFrame:
+    """Order and surplus lots of every share, after the service lots."""
+    _, _, _, _, _, orders, surplus = _lots(spark, root)
+    return (orders.withColumn("step", F.lit("orders"))
+            .unionByName(surplus.withColumn("step", F.lit("surplus")))
+            .select("tenths", "step", "site", "customer_id", "product_id", "period", "lot"))
+
+
+def candidate_plans(spark: SparkSession, root: str) -> DataFrame:
+    """One candidate production plan per service share."""
+    al, p, committed, shares, service, orders, surplus = _lots(spark, root)
+    return al.candidate_plans(p["order_grid"], committed, service, orders, surplus, shares)
