@@ -1,0 +1 @@
+"""Column expressions and aggregate helpers shared by the operators."""

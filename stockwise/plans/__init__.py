@@ -1,0 +1 @@
+"""Runnable queries and jobs over an input folder, and their reference SQL."""

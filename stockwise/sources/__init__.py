@@ -1,0 +1 @@
+"""Readers of the input tables and the stored result tables."""

@@ -1,0 +1,9 @@
+"""Streaming: none needed.
+
+Every input of the planning and forecast-accuracy work is a bounded table
+(a weekly planning snapshot, a monthly forecast history, a set of solved
+plans), and every job reads a whole snapshot.  A new forecast version or a
+new planning week is handled by rerunning the batch job on the new
+snapshot; the stored tables make reruns idempotent.  No operator here keeps
+state across micro-batches, so this package holds no code.
+"""
