@@ -62,11 +62,13 @@ def box_statistics(df: DataFrame, groups: Sequence[str], value: str) -> DataFram
 def min_max_over(df: DataFrame, value: str, out: str = "score") -> DataFrame:
     """Scale ``value`` to 0..1 by the minimum and maximum over all rows.
 
-    The extremes are one global aggregate (a single row), joined back by
-    broadcast; the score is NULL when every value is the same.
+    Meant for tables of one row per plan or scenario: the extremes come from
+    one window over the whole (small) table, so its lineage is computed once.
+    The score is NULL when every value is the same.
     """
-    bounds = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    scaled = df.crossJoin(F.broadcast(bounds))
+    everything = Window.partitionBy(F.lit(0))
+    lo, hi = F.min(value).over(everything), F.max(value).over(everything)
+    scaled = df.withColumn("_lo", lo).withColumn("_hi", hi)
     return (scaled.withColumn(out, F.when(F.col("_hi") != F.col("_lo"),
                                           (F.col(value) - F.col("_lo"))
                                           / (F.col("_hi") - F.col("_lo"))))

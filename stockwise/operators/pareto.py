@@ -1,10 +1,10 @@
 """Pareto ranking of plans on (service, revenue), and the compromise plan.
 
-Dominance is found without pairing rows: per scenario, plans are grouped by
-service value, and a running maximum of revenue over strictly higher
-service values tells whether some plan is at least as good on both counts.
-The window runs over distinct service values of one scenario, which is
-bounded by the number of plans in the sweep.
+Dominance is found without pairing rows: per scenario, plans are sorted by
+service, and a running maximum of revenue over plans with at least as much
+service tells whether some plan is at least as good on both counts.
+Windows run over the plans of one scenario, which are bounded by the
+number of plans in the sweep.
 """
 
 from __future__ import annotations
@@ -22,15 +22,18 @@ def dominance(totals: DataFrame, ties: str = "keep_one") -> DataFrame:
     one.  Of plans with equal (service, revenue), ``ties='keep_one'`` keeps
     the lowest iteration above 1 (else iteration 1) undominated;
     ``ties='drop'`` marks them all dominated.
+
+    One range window per scenario, ordered by service, finds the best
+    (revenue, service) among plans with at least this service: the plan is
+    strictly dominated when that revenue is higher, or equal with higher
+    service.
     """
-    by_service = (totals.groupBy("scenario", "service")
-                  .agg(F.max("revenue").alias("_group_max"), F.count(F.lit(1)).alias("_group_n")))
-    higher = (Window.partitionBy("scenario").orderBy(F.col("service").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    by_service = by_service.withColumn("_higher_max", F.max("_group_max").over(higher))
-    j = totals.join(by_service, ["scenario", "service"])
-    strict = (F.coalesce(F.col("_higher_max") >= F.col("revenue"), F.lit(False))
-              | (F.col("_group_max") > F.col("revenue")))
+    at_least = (Window.partitionBy("scenario").orderBy(F.col("service").desc())
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    best = F.max(F.struct(F.col("revenue").alias("r"), F.col("service").alias("s"))).over(at_least)
+    j = totals.withColumn("_best", best)
+    strict = ((F.col("_best.r") > F.col("revenue"))
+              | ((F.col("_best.r") == F.col("revenue")) & (F.col("_best.s") > F.col("service"))))
     same_point = Window.partitionBy("scenario", "service", "revenue")
     if ties == "drop":
         tied = F.count(F.lit(1)).over(same_point) > 1
@@ -39,8 +42,7 @@ def dominance(totals: DataFrame, ties: str = "keep_one") -> DataFrame:
         tied = F.row_number().over(order) > 1
     else:
         raise ValueError("ties must be 'keep_one' or 'drop'")
-    out = j.withColumn("dominated", (strict | tied).cast("int"))
-    return out.drop("_group_max", "_group_n", "_higher_max")
+    return j.withColumn("dominated", (strict | tied).cast("int")).drop("_best")
 
 
 def pareto_flag(totals: DataFrame, ties: str = "keep_one") -> DataFrame:
@@ -65,24 +67,24 @@ def rank_iterations(totals: DataFrame, ties: str = "keep_one", front_only: bool
     1.  The undominated plan with the smallest distance (lowest iteration on
     ties) is chosen: optimal = 1, class 2; other undominated plans are class
     0 and dominated ones class 1.  With ``front_only=False`` dominated plans
-    may be chosen too.
+    may be chosen too.  Bounds and choice are windows over the scenario's
+    plans, so the totals are computed once.
     """
     flagged = dominance(totals, ties)
     front = F.col("dominated") == 0
-    bounds = flagged.groupBy("scenario").agg(
-        F.max("service").alias("_hi_s"), F.min(F.when(front, F.col("service"))).alias("_lo_s"),
-        F.max("revenue").alias("_hi_r"), F.min(F.when(front, F.col("revenue"))).alias("_lo_r"))
-    # One row per scenario.
-    scored = flagged.join(F.broadcast(bounds), "scenario")
+    scenario = Window.partitionBy("scenario")
+    scored = (flagged
+              .withColumn("_hi_s", F.max("service").over(scenario))
+              .withColumn("_lo_s", F.min(F.when(front, F.col("service"))).over(scenario))
+              .withColumn("_hi_r", F.max("revenue").over(scenario))
+              .withColumn("_lo_r", F.min(F.when(front, F.col("revenue"))).over(scenario)))
     scored = scored.withColumn(
         "distance", F.when(front, _term("service", "_hi_s", "_lo_s") + _term("revenue", "_hi_r", "_lo_r"))
         .otherwise(F.lit(1.0)))
     eligible = front if front_only else F.lit(True)
-    best = scored.groupBy("scenario").agg(
-        F.min(F.when(eligible, F.struct("distance", "iteration"))).alias("_best"))
-    ranked = scored.join(F.broadcast(best), "scenario")
+    scored = scored.withColumn("_best", F.min(F.when(eligible, F.struct("distance", "iteration"))).over(scenario))
     chosen = F.coalesce(F.col("iteration") == F.col("_best.iteration"), F.lit(False))
-    return ranked.select(
+    return scored.select(
         *RUN,
         *[F.col(c).cast("double").alias(c) for c in ("s_total", "backlog_total", "service", "revenue")],
         "distance",

@@ -136,22 +136,19 @@ def run_totals(long: DataFrame, prices: DataFrame) -> DataFrame:
     Revenue is sum of x times the customer and product's price; rows without
     a price add nothing.  Repeated solver rows count each time.  Sums are
     decimals, so equal plans compare equal however rows are partitioned.
+    One pass over the solver rows yields every run, including runs without
+    s, sl or x values.
     """
-    parsed = with_indices(long.where(F.col("var").isin("s", "sl", "x")))
+    parsed = with_indices(long)
     priced = parsed.join(valid_prices(prices), ["customer_id", "product_id"], "left")
     value = F.col("value").cast(VALUE_DECIMAL)
     revenue = value * F.col("price").cast(PRICE_DECIMAL)
+    zero = F.lit(0).cast(VALUE_DECIMAL)
     totals = priced.groupBy(*RUN).agg(
-        F.coalesce(F.sum(F.when(F.col("var") == "s", value)), F.lit(0)).alias("s_total"),
-        F.coalesce(F.sum(F.when(F.col("var") == "sl", value)), F.lit(0)).alias("backlog_total"),
-        F.coalesce(F.sum(F.when(F.col("var") == "x", revenue)), F.lit(0)).alias("revenue"))
-    runs = long.select(*RUN).distinct()
-    out = runs.join(totals, list(RUN), "left").select(
-        *RUN,
-        F.coalesce("s_total", F.lit(0).cast(VALUE_DECIMAL)).alias("s_total"),
-        F.coalesce("backlog_total", F.lit(0).cast(VALUE_DECIMAL)).alias("backlog_total"),
-        F.coalesce("revenue", F.lit(0).cast(VALUE_DECIMAL)).alias("revenue"))
-    return out.withColumn("service", F.col("s_total") - F.col("backlog_total"))
+        F.coalesce(F.sum(F.when(F.col("var") == "s", value)), zero).alias("s_total"),
+        F.coalesce(F.sum(F.when(F.col("var") == "sl", value)), zero).alias("backlog_total"),
+        F.coalesce(F.sum(F.when(F.col("var") == "x", revenue)), zero).alias("revenue"))
+    return totals.withColumn("service", F.col("s_total") - F.col("backlog_total"))
 
 
 def solution_totals(long: DataFrame, prices: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ def import_solutions(spark: SparkSession, root: str, store: str | None = None,
     inputs = scan_inputs(spark, root, ("solver_values", *PLANNING_TABLES))
     long = sol.ingest_solutions(inputs["solver_values"])
     params = build_parameters(inputs, horizon)
-    wide = sol.solution_wide(long)
+    # The wide table feeds the stored variables and six checks: materialise it once.
+    wide = _checkpoint(spark, sol.solution_wide(long))
     enriched = sol.scenario_enrich(wide, params["stock_position"], params["forecast_grid"],
                                    params["order_grid"], horizon)
     variables = wide.join(enriched.select(*RUN, *sol.CELL, "opening_stock", "safety_stock",

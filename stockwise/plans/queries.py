@@ -471,15 +471,21 @@ def front_fill_rates(spark: SparkSession, root: str) -> DataFrame:
     return _front_fill(spark, root, _ranked(spark, root))
 
 
+def _scenario_names(spark: SparkSession, root: str) -> list[str]:
+    """Scenario names of the solver output: a handful of values, used as pivot columns."""
+    names = read_table(spark, root, "solver_values").select("scenario").distinct().collect()
+    return sorted(r[0] for r in names)
+
+
 def optimal_fill_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Variant by scenario fill rates of the chosen plans."""
     ranked = _ranked(spark, root)
-    return kp.optimal_fill_pivot(_front_fill(spark, root, ranked), ranked)
+    return kp.optimal_fill_pivot(_front_fill(spark, root, ranked), ranked, _scenario_names(spark, root))
 
 
 def customer_fill_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Fill rates of one customer by product and iteration, per scenario."""
-    return kp.customer_fill_pivot(front_fill_rates(spark, root))
+    return kp.customer_fill_pivot(front_fill_rates(spark, root), scenarios=_scenario_names(spark, root))
 
 
 def fill_rate_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -31,36 +31,46 @@ def build_session(app: str = "stockwise", master: str | None = None,
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored tables.
+# Part of every store folder name; raise it when stored tables change shape,
+# so tables written by an earlier layout are never read back.
+STORE_VERSION = 1
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder: ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``.  When the session names
-    none, a folder under the SQL warehouse (shared storage on a cluster) is
-    registered as the checkpoint folder.
+    When the session names none, a folder under the SQL warehouse (shared
+    storage on a cluster) is used and registered as the checkpoint folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/stockwise-work"
-    sc.setCheckpointDir(configured)
-    current = sc.getCheckpointDir() or configured
+    return configured.rstrip("/")
+
+
+def work_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, inside the shared folder; set if missing."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        sc.setCheckpointDir(shared_dir(spark))
+        current = sc.getCheckpointDir() or shared_dir(spark)
     return current.rstrip("/")
 
 
 def store_root(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a job's stored tables derived from ``source``.
 
-    The folder depends on the input location, so stored tables of one input
-    are never read as those of another.
+    It lies in the shared folder and depends on the input location and the
+    store layout version, so reruns on the same input find earlier output
+    and stored tables of one input are never read as those of another.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/{job}/{digest}"
+    key = f"{source.rstrip('/')}|v{STORE_VERSION}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/stockwise/{job}/{digest}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the work folder."""
-    return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    """A new, unused folder under the shared folder."""
+    return f"{shared_dir(spark)}/stockwise/{job}/{uuid.uuid4().hex}"
