@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockwise.functions.columns import round_half_even
 from stockwise.functions.stats import box_statistics, min_max_over
-from stockwise.operators.parameters import planning_horizon
+from stockwise.operators.parameters import with_horizon
 from stockwise.settings import Horizon
 
 RUN = ("scenario", "iteration")
@@ -104,7 +104,6 @@ def allocation_split(cells: DataFrame, ogrid: DataFrame, capacity: DataFrame,
     chosen_runs = ranked.where(F.col("optimal") == 1).select(*RUN)
     # One chosen plan per scenario: broadcast.
     chosen = cells.join(F.broadcast(chosen_runs), list(RUN), "left_semi")
-    weeks = F.broadcast(planning_horizon(cells, horizon))
     made = chosen.groupBy(*RUN, "period").agg(
         F.sum(F.when(F.col("affiliate_type") == 0, F.col("qty"))).alias("_t0"),
         F.sum(F.when(F.col("affiliate_type") == 1, F.col("qty"))).alias("_t1"))
@@ -112,7 +111,7 @@ def allocation_split(cells: DataFrame, ogrid: DataFrame, capacity: DataFrame,
     demand = (variants.join(ogrid, list(VARIANT))
               .groupBy(*RUN, "period").agg(F.sum("demand").alias("_demand")))
     cap = run_capacity(chosen, capacity)
-    grid = chosen_runs.crossJoin(weeks)
+    grid = with_horizon(chosen_runs, horizon)
     out = (grid.join(made, [*RUN, "period"], "left").join(demand, [*RUN, "period"], "left")
            .join(cap, [*RUN, "period"], "left"))
     return out.select(*RUN, "period",
@@ -166,8 +165,8 @@ def fill_rate_trajectory(cells: DataFrame, stock_values: DataFrame, ogrid: DataF
     out = out.select(*RUN, *PAIR, fill.alias("fill"),
                      F.coalesce(F.col("_service"), F.lit(1.0)).alias("mean_service"),
                      "price", "country", "label")
-    top = out.agg(F.max("fill").alias("max_fill"))
-    return out.crossJoin(F.broadcast(top))
+    # The highest fill over all rows, as a scalar subquery beside every row.
+    return out.withColumn("max_fill", out.agg(F.max("fill")).scalar())
 
 
 def normalised_service(ranked: DataFrame) -> DataFrame:

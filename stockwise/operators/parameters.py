@@ -1,10 +1,10 @@
 """Planning parameters: keyed, dense tables derived from the raw planning inputs.
 
 Each table is unique on its key.  Dense grids (variant x week, site x week)
-are a distinct set of keys crossed with the horizon; the horizon is a few
-weeks, so it is broadcast and the grid grows only with the keys.  Fact rows
-are filtered to the horizon before they are aggregated, and aggregated
-before they are joined to a grid.
+are a distinct set of keys, each row expanded in place into the horizon's
+weeks by a generator, so a grid needs no join and grows only with the keys.
+Fact rows are filtered to the horizon before they are aggregated, and
+aggregated before they are joined to a grid.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ VARIANT = ("site", "customer_id", "affiliate_type", "product_id")
 STOCK_KEY = ("customer_id", "product_id")
 
 
-def planning_horizon(spark_or_df, horizon: Horizon) -> DataFrame:
-    """The periods start .. start + weeks - 1 as a one-column table."""
-    spark = getattr(spark_or_df, "sparkSession", spark_or_df)
-    return (spark.range(horizon.start, horizon.end + 1, 1, 1)
-            .select(F.col("id").cast("int").alias("period")))
+def with_horizon(df: DataFrame, horizon: Horizon) -> DataFrame:
+    """Each row of ``df`` once per week start .. start + weeks - 1, as column ``period``."""
+    weeks = F.sequence(F.lit(horizon.start), F.lit(horizon.end))
+    return df.withColumn("period", F.explode(weeks))
 
 
 def _in_horizon(df: DataFrame, horizon: Horizon) -> DataFrame:
@@ -57,10 +56,9 @@ def forecast_grid(variants: DataFrame, forecast: DataFrame, horizon: Horizon) ->
 
     Forecast rows of any fiscal year with the same week are summed.
     """
-    weeks = F.broadcast(planning_horizon(variants, horizon))
     volume = (_in_horizon(forecast, horizon)
               .groupBy(*STOCK_KEY, "period").agg(F.sum("volume").alias("forecast")))
-    return (stock_variants(variants).crossJoin(weeks)
+    return (with_horizon(stock_variants(variants), horizon)
             .join(volume, [*STOCK_KEY, "period"], "left")
             .select(*STOCK_KEY, "period",
                     F.coalesce(F.col("forecast"), F.lit(0)).cast("bigint").alias("forecast")))
@@ -72,11 +70,10 @@ def site_capacity(variants: DataFrame, lines: DataFrame, horizon: Horizon) -> Da
     ``setup_loss`` (units lost per batch set up) is the product of the summed
     changeover and summed speed.
     """
-    weeks = F.broadcast(planning_horizon(variants, horizon))
     sums = (_in_horizon(lines, horizon).groupBy("site", "period")
             .agg(F.sum("capacity").alias("capacity"), F.sum("changeover").alias("changeover"),
                  F.sum("min_batch").alias("min_batch"), F.sum("line_speed").alias("line_speed")))
-    grid = variants.select("site").distinct().crossJoin(weeks)
+    grid = with_horizon(variants.select("site").distinct(), horizon)
     out = grid.join(sums, ["site", "period"], "left").select(
         "site", "period",
         F.coalesce(F.col("capacity"), F.lit(0)).cast("bigint").alias("capacity"),
@@ -105,13 +102,12 @@ def order_grid(variants: DataFrame, orders: DataFrame, horizon: Horizon) -> Data
     An order line counts for the variant of its type; a line without a type
     counts for every variant of its site, customer and product.
     """
-    weeks = F.broadcast(planning_horizon(variants, horizon))
     lines = _in_horizon(orders, horizon)
     typed = (lines.where(F.col("affiliate_type").isNotNull())
              .groupBy(*VARIANT, "period").agg(F.sum("qty").alias("_typed")))
     untyped = (lines.where(F.col("affiliate_type").isNull())
                .groupBy("site", *STOCK_KEY, "period").agg(F.sum("qty").alias("_untyped")))
-    grid = variants.select(*VARIANT).distinct().crossJoin(weeks)
+    grid = with_horizon(variants.select(*VARIANT).distinct(), horizon)
     return (grid.join(typed, [*VARIANT, "period"], "left")
             .join(untyped, ["site", *STOCK_KEY, "period"], "left")
             .select(*VARIANT, "period",

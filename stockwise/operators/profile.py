@@ -28,8 +28,11 @@ def dataset_summary(variants: DataFrame, lines: DataFrame, forecast: DataFrame,
     d = forecast.where(F.col("fiscal_year") == year).agg(
         F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("demand"))
     lt = lead_times.agg(F.avg("lead_days").alias("mean_lead_days"))
-    return v.crossJoin(ln).crossJoin(d).crossJoin(lt).select(
-        "products", "customers", "lines", "sites", "demand", "mean_lead_days")
+    # Each table gives one row; the other three are scalar subqueries beside it.
+    return v.select("products", "customers",
+                    ln.select("lines").scalar().alias("lines"),
+                    ln.select("sites").scalar().alias("sites"),
+                    d.scalar().alias("demand"), lt.scalar().alias("mean_lead_days"))
 
 
 def distinct_geographies(customers: DataFrame) -> DataFrame:
@@ -71,10 +74,11 @@ def customer_map_points(customers: DataFrame, forecast: DataFrame, places: DataF
     else:
         points = (points.withColumn("latitude", F.lit(None).cast("double"))
                   .withColumn("longitude", F.lit(None).cast("double")))
-    box = points.agg(F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
-                     F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"))
-    return points.select("customer_id", "country", "region", "latitude", "longitude", "demand") \
-        .crossJoin(F.broadcast(box))
+    # The bounding box: four scalar subqueries over the points, beside every point.
+    box = [points.agg(agg(c)).scalar().alias(name) for name, agg, c in (
+        ("min_latitude", F.min, "latitude"), ("max_latitude", F.max, "latitude"),
+        ("min_longitude", F.min, "longitude"), ("max_longitude", F.max, "longitude"))]
+    return points.select("customer_id", "country", "region", "latitude", "longitude", "demand", *box)
 
 
 def top_countries(forecast: DataFrame, customers: DataFrame, year: int = 2025, k: int = 25) -> DataFrame:

@@ -111,8 +111,8 @@ def validation_summary(scenarios: DataFrame, results: dict[str, DataFrame]) -> D
         c = results[name].groupBy("scenario").agg(F.count(F.lit(1)).alias("violations")) \
             .withColumn("check_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
-    names = scenarios.select("scenario").distinct().crossJoin(
-        F.broadcast(scenarios.sparkSession.createDataFrame([(n,) for n in CHECKS], "check_name string")))
+    names = (scenarios.select("scenario").distinct()
+             .withColumn("check_name", F.explode(F.array(*[F.lit(n) for n in CHECKS]))))
     return (names.join(counts, ["scenario", "check_name"], "left")
             .select("scenario", "check_name",
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))

@@ -133,7 +133,10 @@ def import_solutions(spark: SparkSession, root: str, store: str | None = None,
     variables = wide.join(enriched.select(*RUN, *sol.CELL, "opening_stock", "safety_stock",
                                           "forecast", "demand"), [*RUN, *sol.CELL])
     scenarios = inputs["solver_values"].select("scenario").distinct()
-    capacity = scenarios.crossJoin(params["site_capacity"].select("site", "period", "capacity"))
+    # Site capacity once per scenario: the scenario names are a handful of values.
+    names = scenarios.agg(F.sort_array(F.collect_set("scenario"))).scalar()
+    capacity = (params["site_capacity"].select(F.explode(names).alias("scenario"), "site", "period",
+                                               "capacity"))
     results = pa.rank_iterations(sol.run_totals(long, inputs["prices"]))
     base = store or store_root(spark, "scenarios", root)
     written = st.write_scenarios(spark, {"variables": variables, "capacity": capacity,
@@ -255,7 +258,7 @@ def plan_scenario(spark: SparkSession, root: str, scenario: str = "base", capaci
     if capacity_factor != 1.0:
         params["site_capacity"] = params["site_capacity"].withColumn(
             "capacity", F.floor(F.col("capacity") * F.lit(capacity_factor)).cast("bigint"))
-    shares = al.service_shares(spark)
+    shares = al.service_shares()
     committed = al.committed_allocation(params["order_grid"], params["site_capacity"])
     reqs = al.net_requirements(params["stock_position"], params["forecast_grid"],
                                params["supply_lanes"], params["lane_lead_times"], horizon)

@@ -570,12 +570,12 @@ def allocate_service_first(spark: SparkSession, root: str) -> DataFrame:
     al, _, p, committed = _allocation_inputs(spark, root)
     reqs = al.net_requirements(p["stock_position"], p["forecast_grid"], p["supply_lanes"],
                                p["lane_lead_times"], PLAN_HORIZON)
-    return al.allocate_service_first(reqs, committed, al.service_shares(spark)).drop("setup_loss")
+    return al.allocate_service_first(reqs, committed, al.service_shares()).drop("setup_loss")
 
 
 def _lots(spark: SparkSession, root: str):
     al, inputs, p, committed = _allocation_inputs(spark, root)
-    shares = al.service_shares(spark)
+    shares = al.service_shares()
     reqs = al.net_requirements(p["stock_position"], p["forecast_grid"], p["supply_lanes"],
                                p["lane_lead_times"], PLAN_HORIZON)
     service = al.allocate_service_first(reqs, committed, shares)

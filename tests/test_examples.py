@@ -95,7 +95,7 @@ def test_allocation_example(spark):
     reqs = spark.createDataFrame([("S", c, "P", 46, 47, r) for c, r in (("A", 4), ("B", 30), ("C", 90))],
                                  "site string, customer_id string, product_id string, period int, "
                                  "need_period int, requirement bigint")
-    shares = spark.createDataFrame([(5,)], "tenths int")
+    shares = [5]
     service = al.allocate_service_first(reqs, committed, shares)
     assert rows(service, "customer_id", "lot") == [("A", 10), ("B", 30)]
     prices = spark.createDataFrame([(c, 1, "P", p) for c, p in (("A", 1.0), ("B", 2.0), ("C", 3.0))],
