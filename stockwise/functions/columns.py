@@ -43,13 +43,26 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def month_offset(start: str | Column, end: str | Column) -> Column:
-    """Whole months from ``start`` to ``end``, truncated toward zero."""
-    return F.months_between(col(end), col(start)).cast("int")
+    """Whole months from ``start`` (a first of month) to ``end``, truncated toward zero.
+
+    Integer arithmetic on year and month, no date parsing: the calendar-month
+    difference, one less in magnitude when ``end`` lies before ``start`` and
+    is not itself a first of month (the part-month counts toward zero).
+    """
+    s, e = col(start), col(end)
+    months = (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
+    return (months + F.when((months < 0) & (F.dayofmonth(e) > 1), 1).otherwise(0)).cast("int")
 
 
 def version_date(version: str | Column) -> Column:
-    """A yyyyMM version number as the first day of its month (NULL if invalid)."""
-    return F.try_to_date(col(version).cast("string"), "yyyyMM")
+    """A yyyyMM version number as the first day of its month (NULL if not a valid month).
+
+    Built from the number's digits, so no string is formatted or parsed.
+    """
+    v = col(version)
+    year, month = F.floor(v / 100).cast("int"), (v % 100).cast("int")
+    valid = v.between(100001, 999912) & month.between(1, 12)
+    return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 
 def min_max_scaled(value: str | Column, lo: str | Column, hi: str | Column) -> Column:
