@@ -42,26 +42,32 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col(num), col(den))
 
 
-def month_offset(start: str | Column, end: str | Column) -> Column:
-    """Whole months from ``start`` (a first of month) to ``end``, truncated toward zero.
+def _version_parts(version: str | Column) -> tuple[Column, Column, Column]:
+    """(year, month, valid) of a yyyyMM version number."""
+    v = col(version)
+    month = (v % 100).cast("int")
+    return (v / 100).cast("int"), month, v.between(100001, 999912) & month.between(1, 12)
+
+
+def months_after_version(version: str | Column, date: str | Column) -> Column:
+    """Whole months from the first day of a yyyyMM version's month to ``date``, toward zero.
 
-    Integer arithmetic on year and month, no date parsing: the calendar-month
-    difference, one less in magnitude when ``end`` lies before ``start`` and
-    is not itself a first of month (the part-month counts toward zero).
+    The calendar-month difference, one less in magnitude when ``date`` lies
+    before the version's month and is not a first of month (the part-month
+    counts toward zero).  NULL for an invalid version or a NULL date.  Plain
+    integer arithmetic keeps the expression small: filters on the offset are
+    pushed into the scan's stage and stay in generated code.
     """
-    s, e = col(start), col(end)
-    months = (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
-    return (months + F.when((months < 0) & (F.dayofmonth(e) > 1), 1).otherwise(0)).cast("int")
+    year, month, valid = _version_parts(version)
+    d = col(date)
+    months = (F.year(d) - year) * 12 + (F.month(d) - month)
+    toward_zero = F.when((months < 0) & (F.dayofmonth(d) > 1), 1).otherwise(0)
+    return F.when(valid, months + toward_zero)
 
 
 def version_date(version: str | Column) -> Column:
-    """A yyyyMM version number as the first day of its month (NULL if not a valid month).
-
-    Built from the number's digits, so no string is formatted or parsed.
-    """
-    v = col(version)
-    year, month = F.floor(v / 100).cast("int"), (v % 100).cast("int")
-    valid = v.between(100001, 999912) & month.between(1, 12)
+    """A yyyyMM version number as the first day of its month (NULL if not a valid month)."""
+    year, month, valid = _version_parts(version)
     return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 

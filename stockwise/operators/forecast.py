@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.functions.columns import (VOLUME_DECIMAL, exact_mean, exact_sum, month_offset,
+from stockwise.functions.columns import (VOLUME_DECIMAL, exact_mean, exact_sum, months_after_version,
                                          product_label, round_half_even, version_date)
 
 SERIES_KEY = ("country", "customer_id", "product_id")
@@ -39,12 +39,10 @@ def forecast_offsets(history: DataFrame, lo: int = -2, hi: int = 3) -> DataFrame
     Rows whose version is not a valid yyyyMM month or whose fiscal date is
     missing are dropped; repeated rows are kept.
     """
-    vd = version_date("version")
-    out = (history.withColumn("version_date", vd)
-           .where(F.col("version_date").isNotNull() & F.col("fiscal_date").isNotNull())
-           .withColumn("diff", month_offset("version_date", "fiscal_date")))
+    out = history.withColumn("diff", months_after_version("version", "fiscal_date"))
     return (out.where(F.col("diff").between(lo, hi))
-               .select(*SERIES_KEY, "version", "version_date", "fiscal_date", "volume", "diff"))
+               .select(*SERIES_KEY, "version", version_date("version").alias("version_date"),
+                       "fiscal_date", "volume", "diff"))
 
 
 def realised_demand(offsets: DataFrame) -> DataFrame:
