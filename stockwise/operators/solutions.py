@@ -60,15 +60,29 @@ def with_indices(long: DataFrame) -> DataFrame:
     return out
 
 
-def select_variable(long: DataFrame, var: str = "x") -> DataFrame:
-    """One variable's rows with named, typed indices (the x/y layout; absent ones NULL)."""
-    rows = with_indices(long.where(F.col("var") == var))
-    return rows.select(*RUN, *INDEX_COLUMNS, "value")
+def parse_group(long: DataFrame, variables: tuple[str, ...]) -> DataFrame:
+    """Rows of variables sharing one index layout, with that layout's named, typed indices.
+
+    Filtering on the variable first and reading fixed positions keeps each
+    index a plain array lookup instead of a choice over every variable.
+    """
+    layout = LAYOUT[variables[0]]
+    assert all(LAYOUT[v] == layout for v in variables), variables
+    idx = F.col("idx")
+    named = [(F.get(idx, i).try_cast("int") if c in INTEGER_INDICES else F.get(idx, i)).alias(c)
+             for i, c in enumerate(layout)]
+    return long.where(F.col("var").isin(*variables)).select(*RUN, "var", *named, "value")
 
 
-def plan_values(long: DataFrame) -> DataFrame:
-    """Solver rows keyed by their indices, one per distinct name (copies collapse)."""
-    return with_indices(long)
+def select_variable(long: DataFrame, var: str = "x") -> DataFrame:
+    """One variable's rows with named, typed indices (the x/y layout; absent ones NULL)."""
+    if var not in LAYOUT:
+        rows = with_indices(long.where(F.col("var") == var))
+        return rows.select(*RUN, *INDEX_COLUMNS, "value")
+    rows = parse_group(long, (var,))
+    types = {c: ("int" if c in INTEGER_INDICES else "string") for c in INDEX_COLUMNS}
+    return rows.select(*RUN, *[F.col(c) if c in LAYOUT[var] else F.lit(None).cast(types[c]).alias(c)
+                               for c in INDEX_COLUMNS], "value")
 
 
 def _cells(parsed: DataFrame) -> DataFrame:
@@ -87,18 +101,17 @@ def solution_wide(long: DataFrame) -> DataFrame:
     orders (d) match type-1 cells on site, customer and product in the run's
     first week only.  Values stay doubles; missing matches are NULL.
     """
-    parsed = plan_values(long)
-    cells = _cells(parsed)
+    cells = _cells(parse_group(long, CELL_VARS))
 
     def pick(v):
         return F.max(F.when(F.col("var") == v, F.col("value")))
 
-    stock = (parsed.where(F.col("var").isin(*STOCK_VARS))
+    stock = (parse_group(long, STOCK_VARS)
              .groupBy(*RUN, "customer_id", "product_id", "period")
              .agg(pick("v").alias("on_hand"), pick("q").alias("backlog"),
                   pick("s").alias("stock_service"), pick("sl").alias("backlog_ratio"),
                   pick("z").alias("below_safety")))
-    unmet = (parsed.where(F.col("var") == "d")
+    unmet = (parse_group(long, ("d",))
              .groupBy(*RUN, "site", "customer_id", "product_id")
              .agg(F.max("value").alias("unmet")))
     # One row per run: safe to broadcast.
@@ -139,16 +152,20 @@ def run_totals(long: DataFrame, prices: DataFrame) -> DataFrame:
     One pass over the solver rows yields every run, including runs without
     s, sl or x values.
     """
-    parsed = with_indices(long)
-    priced = parsed.join(valid_prices(prices), ["customer_id", "product_id"], "left")
     value = F.col("value").cast(VALUE_DECIMAL)
-    revenue = value * F.col("price").cast(PRICE_DECIMAL)
     zero = F.lit(0).cast(VALUE_DECIMAL)
-    totals = priced.groupBy(*RUN).agg(
+    service = long.groupBy(*RUN).agg(
         F.coalesce(F.sum(F.when(F.col("var") == "s", value)), zero).alias("s_total"),
-        F.coalesce(F.sum(F.when(F.col("var") == "sl", value)), zero).alias("backlog_total"),
-        F.coalesce(F.sum(F.when(F.col("var") == "x", revenue)), zero).alias("revenue"))
-    return totals.withColumn("service", F.col("s_total") - F.col("backlog_total"))
+        F.coalesce(F.sum(F.when(F.col("var") == "sl", value)), zero).alias("backlog_total"))
+    # Only x rows earn revenue, so only they meet the price table.
+    priced = (parse_group(long, ("x",))
+              .join(valid_prices(prices), ["customer_id", "product_id"], "left"))
+    revenue = priced.groupBy(*RUN).agg(
+        F.sum(value * F.col("price").cast(PRICE_DECIMAL)).alias("revenue"))
+    totals = (service.join(revenue, list(RUN), "left")
+              .withColumn("revenue", F.coalesce(F.col("revenue"), zero)))
+    return (totals.select(*RUN, "s_total", "backlog_total", "revenue")
+            .withColumn("service", F.col("s_total") - F.col("backlog_total")))
 
 
 def solution_totals(long: DataFrame, prices: DataFrame) -> DataFrame:
