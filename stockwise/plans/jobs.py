@@ -21,7 +21,7 @@ from stockwise.operators import pareto as pa
 from stockwise.operators import profile as pr
 from stockwise.operators import solutions as sol
 from stockwise.operators import validate as va
-from stockwise.session import store_root, work_dir
+from stockwise.session import materialise, store_root
 from stockwise.settings import DEFAULT_SETTINGS, PLAN_HORIZON, Horizon, PlanSettings
 from stockwise.sources import store as st
 from stockwise.sources.tables import PLANNING_TABLES, read_table, scan_inputs
@@ -33,8 +33,7 @@ RESULT_COLUMNS = ("scenario", "iteration", "s_total", "backlog_total", "service"
 
 def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    work_dir(spark)
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 # ------------------------------------------------------------------ forecasts

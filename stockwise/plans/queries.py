@@ -18,6 +18,7 @@ from stockwise.operators import pareto as pa
 from stockwise.operators import profile as pr
 from stockwise.operators import solutions as sol
 from stockwise.operators import validate as va
+from stockwise.session import materialise
 from stockwise.settings import DEFAULT_SETTINGS, PLAN_HORIZON
 from stockwise.sources.tables import read_table
 
@@ -342,8 +343,9 @@ def check_plan_rules(spark: SparkSession, root: str) -> DataFrame:
                                forecast_grid(spark, root), PLAN_HORIZON)
 
 
-def validation_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    wide = _wide(spark, root)
+def validation_results(spark: SparkSession, root: str,
+                       wide: DataFrame | None = None) -> dict[str, DataFrame]:
+    wide = _wide(spark, root) if wide is None else wide
     ogrid, capacity = _ogrid(spark, root), _capacity(spark, root)
     return {
         "setup": va.check_setup(wide),
@@ -358,7 +360,9 @@ def validation_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Violations per scenario and check."""
     scenarios = read_table(spark, root, "solver_values").select("scenario")
-    return va.validation_summary(scenarios, validation_results(spark, root))
+    # The six checks read the wide plan table: compute it once.
+    wide = materialise(_wide(spark, root))
+    return va.validation_summary(scenarios, validation_results(spark, root, wide))
 
 
 # -------------------------------------------------------------------- KPIs

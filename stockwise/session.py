@@ -74,3 +74,14 @@ def store_root(spark: SparkSession, job: str, source: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder."""
     return f"{shared_dir(spark)}/stockwise/{job}/{uuid.uuid4().hex}"
+
+
+def materialise(df):
+    """``df`` computed once into the session's checkpoint folder, its lineage cut.
+
+    For a table that several later steps read: they scan the stored copy
+    instead of recomputing it, and a lost executor recomputes nothing before
+    the checkpoint.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
