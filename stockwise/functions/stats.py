@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwise.session import materialise
+
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
@@ -73,3 +75,34 @@ def min_max_over(df: DataFrame, value: str, out: str = "score") -> DataFrame:
                                           (F.col(value) - F.col("_lo"))
                                           / (F.col("_hi") - F.col("_lo"))))
                   .drop("_lo", "_hi"))
+
+
+def running_total(df: DataFrame, groups: Sequence[str], order: Sequence[Column], cost: Column,
+                  chunks: int | None = None, decimal_type: str = "decimal(30,10)") -> DataFrame:
+    """``df`` with ``_run``: the total of ``cost`` over each group's rows up to this one in ``order``.
+
+    ``order`` must order a group's rows totally, and group keys are never
+    NULL.  A hot group is not one task: rows are range-partitioned on
+    (group, order) into ``chunks`` slices (the session's shuffle partitions
+    by default), so a large group spans several consecutive slices.  The
+    slice number is stored with the rows (a checkpoint, so it stays fixed
+    when tasks rerun); each slice's total per group, summed over the
+    group's earlier slices, is the offset added to the running total within
+    the slice.  Costs are summed as exact decimals, so the total does not
+    depend on where the slices fall.
+    """
+    groups = list(groups)
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = materialise(df.withColumn("_cost", cost.cast(decimal_type))
+                         .repartitionByRange(n, *[F.col(g) for g in groups], *order)
+                         .withColumn("_slice", F.spark_partition_id()))
+    earlier = (Window.partitionBy(*groups).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (staged.groupBy(*groups, "_slice").agg(F.sum("_cost").alias("_slice_cost"))
+               .select(*groups, "_slice", F.coalesce(F.sum("_slice_cost").over(earlier),
+                                                     F.lit(0).cast(decimal_type)).alias("_offset")))
+    within = (Window.partitionBy(*groups, "_slice").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (staged.join(offsets, [*groups, "_slice"])
+            .withColumn("_run", F.col("_offset") + F.sum("_cost").over(within))
+            .drop("_offset", "_slice", "_cost"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwise.functions.stats import box_statistics
+from stockwise.functions.stats import box_statistics, running_total
 from stockwise.operators import forecast as fc
 from stockwise.plans import jobs, queries
 from stockwise.sources import store as st
@@ -127,3 +127,27 @@ def test_prepare_parameters_fails_without_a_price(spark, roots):
     with pytest.raises(ValueError, match="price"):
         jobs.prepare_parameters(spark, folder, out=folder + "/out")
     assert not st.path_exists(spark, folder + "/out")
+
+
+def test_running_total_splits_a_hot_group_exactly(spark):
+    # One group holds most rows, with repeated order values broken by an id,
+    # and costs with fractions; a few small groups sit beside it.
+    rng = np.random.default_rng(7)
+    rows = [("hot", int(rng.integers(0, 5)), f"v{i:04d}", float(rng.integers(1, 40)) + 0.25)
+            for i in range(400)]
+    rows += [(f"g{k}", k, f"w{k}", 1.5) for k in range(5)]
+    df = spark.createDataFrame(rows, "grp string, lot int, id string, cost double")
+    order = [F.col("lot"), F.col("id")]
+    out = running_total(df, ["grp"], order, F.col("cost"), chunks=5)
+    got = {(r["grp"], r["id"]): float(r["_run"]) for r in out.collect()}
+    expected = {}
+    for grp in {r[0] for r in rows}:
+        total = 0.0
+        for _, lot, ident, cost in sorted((r for r in rows if r[0] == grp), key=lambda r: (r[1], r[2])):
+            total += cost
+            expected[(grp, ident)] = total
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
+    slices = (df.repartitionByRange(5, F.col("grp"), *order).where(F.col("grp") == "hot")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert slices > 1
