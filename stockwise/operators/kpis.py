@@ -30,10 +30,11 @@ def run_capacity(cells: DataFrame, capacity: DataFrame) -> DataFrame:
     """Per run and week, capacity summed over the sites the run plans.
 
     Site capacity has one row per site and week, a size fixed by the
-    production network and the horizon, so it is broadcast.
+    production network and the horizon; the join broadcasts it when its
+    measured size allows.
     """
     sites = cells.select(*RUN, "site").distinct()
-    return (sites.join(F.broadcast(capacity.select("site", "period", "capacity")), "site")
+    return (sites.join(capacity.select("site", "period", "capacity"), "site")
             .groupBy(*RUN, "period").agg(F.sum("capacity").cast("bigint").alias("capacity")))
 
 
@@ -58,8 +59,8 @@ def kpi_utilisation(cells: DataFrame, capacity: DataFrame, reps: DataFrame,
     """Mean weekly utilisation (output over capacity, setups excluded) before ``cutoff``."""
     cutoff = horizon.scored_before if cutoff is None else cutoff
     runs = representative_runs(reps)
-    # Three plans per scenario at most: broadcast.
-    chosen = cells.join(F.broadcast(runs.select(*RUN).distinct()), list(RUN), "left_semi")
+    # Three plans per scenario at most: small, so adaptive execution broadcasts it.
+    chosen = cells.join(runs.select(*RUN).distinct(), list(RUN), "left_semi")
     cap = run_capacity(chosen, capacity).where(F.col("period") < cutoff)
     made = chosen.groupBy(*RUN, "period").agg(F.sum("qty").alias("_qty"))
     u = (cap.join(made, [*RUN, "period"], "left")
@@ -74,7 +75,7 @@ def kpi_utilisation(cells: DataFrame, capacity: DataFrame, reps: DataFrame,
 def kpi_fill_rate(cells: DataFrame, ogrid: DataFrame, reps: DataFrame) -> DataFrame:
     """Mean and population deviation of lane fill rates (3 decimals), and lanes without orders."""
     runs = representative_runs(reps)
-    chosen = cells.join(F.broadcast(runs.select(*RUN).distinct()), list(RUN), "left_semi")
+    chosen = cells.join(runs.select(*RUN).distinct(), list(RUN), "left_semi")
     stats = lane_fill(chosen, ogrid).groupBy(*RUN).agg(
         F.avg("fill").alias("_mean"), F.stddev_pop("fill").alias("_std"),
         F.count_if(F.col("fill").isNull()).alias("skipped"))
@@ -102,8 +103,8 @@ def allocation_split(cells: DataFrame, ogrid: DataFrame, capacity: DataFrame,
                      ranked: DataFrame, horizon: Horizon) -> DataFrame:
     """Per week of each scenario's chosen plan: output by affiliate type, orders and capacity."""
     chosen_runs = ranked.where(F.col("optimal") == 1).select(*RUN)
-    # One chosen plan per scenario: broadcast.
-    chosen = cells.join(F.broadcast(chosen_runs), list(RUN), "left_semi")
+    # One chosen plan per scenario: small, so adaptive execution broadcasts it.
+    chosen = cells.join(chosen_runs, list(RUN), "left_semi")
     made = chosen.groupBy(*RUN, "period").agg(
         F.sum(F.when(F.col("affiliate_type") == 0, F.col("qty"))).alias("_t0"),
         F.sum(F.when(F.col("affiliate_type") == 1, F.col("qty"))).alias("_t1"))
@@ -228,8 +229,8 @@ def front_fill_rates(cells: DataFrame, unmet_values: DataFrame, ogrid: DataFrame
     product_id, value).
     """
     front = ranked.where(F.col("pareto_class").isin(0, 2)).select(*RUN)
-    # One row per undominated plan: bounded by the number of plans, broadcast.
-    chosen = cells.join(F.broadcast(front), list(RUN), "left_semi")
+    # One row per undominated plan, bounded by the number of plans.
+    chosen = cells.join(front, list(RUN), "left_semi")
     made = chosen.groupBy(*RUN, *PAIR).agg(F.sum("qty").alias("qty"))
     variants = chosen.select(*RUN, *VARIANT).distinct()
     demand = (variants.join(ogrid.groupBy(*VARIANT).agg(F.sum("demand").alias("_d")), list(VARIANT))
@@ -249,7 +250,7 @@ def optimal_fill_pivot(front_fill: DataFrame, ranked: DataFrame,
     ``scenarios`` names the columns; without it Spark finds them first.
     """
     chosen = ranked.where(F.col("optimal") == 1).select(*RUN)
-    rows = front_fill.join(F.broadcast(chosen), list(RUN), "left_semi")
+    rows = front_fill.join(chosen, list(RUN), "left_semi")
     return rows.groupBy(*PAIR).pivot("scenario", scenarios).agg(F.first("fill"))
 
 
@@ -262,7 +263,7 @@ def customer_fill_pivot(front_fill: DataFrame, customer: str | None = None,
     """
     if customer is None:
         pick = front_fill.agg(F.min("customer_id").alias("customer_id"))
-        rows = front_fill.join(F.broadcast(pick), "customer_id", "left_semi")
+        rows = front_fill.join(pick, "customer_id", "left_semi")
     else:
         rows = front_fill.where(F.col("customer_id") == customer)
     return (rows.groupBy("customer_id", "product_id", "iteration").pivot("scenario", scenarios)
@@ -272,7 +273,7 @@ def customer_fill_pivot(front_fill: DataFrame, customer: str | None = None,
 def fill_rate_distribution(front_fill: DataFrame, ranked: DataFrame) -> DataFrame:
     """Box statistics of variant fill rates in each scenario's chosen plan."""
     chosen = ranked.where(F.col("optimal") == 1).select(*RUN)
-    rows = front_fill.join(F.broadcast(chosen), list(RUN), "left_semi")
+    rows = front_fill.join(chosen, list(RUN), "left_semi")
     return box_statistics(rows, ["scenario"], "fill").select(
         "scenario", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 

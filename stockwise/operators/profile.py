@@ -69,7 +69,7 @@ def customer_map_points(customers: DataFrame, forecast: DataFrame, places: DataF
     points = stock.join(demand, "customer_id", "left")
     if places is not None:
         # One row per country: bounded by the number of countries.
-        points = (points.join(F.broadcast(places.select("country", "latitude", "longitude")),
+        points = (points.join(places.select("country", "latitude", "longitude"),
                               "country", "left").dropna())
     else:
         points = (points.withColumn("latitude", F.lit(None).cast("double"))
@@ -120,7 +120,7 @@ def shipments_with_region(shipments: DataFrame, customers: DataFrame) -> DataFra
     """Every shipment with its customer's country group and sales region."""
     ctry = one_row_per_customer(customers).select("customer_id", "country_group", "region")
     # One row per affiliate: bounded by the number of affiliates.
-    return (shipments.join(F.broadcast(ctry), "customer_id", "left")
+    return (shipments.join(ctry, "customer_id", "left")
             .select("shipment_id", "customer_id", "delivered_at", "mode", "lead_days",
                     "country_group", "region"))
 

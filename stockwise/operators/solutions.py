@@ -114,8 +114,8 @@ def solution_wide(long: DataFrame) -> DataFrame:
     unmet = (parse_group(long, ("d",))
              .groupBy(*RUN, "site", "customer_id", "product_id")
              .agg(F.max("value").alias("unmet")))
-    # One row per run: safe to broadcast.
-    first = F.broadcast(cells.groupBy(*RUN).agg(F.min("period").alias("_first")))
+    # One row per run.
+    first = cells.groupBy(*RUN).agg(F.min("period").alias("_first"))
     wide = (cells.join(stock, [*RUN, "customer_id", "product_id", "period"], "left")
             .join(unmet, [*RUN, "site", "customer_id", "product_id"], "left")
             .join(first, list(RUN)))

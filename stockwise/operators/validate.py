@@ -44,8 +44,8 @@ def check_stock_backlog(wide: DataFrame, tol: float = TOL) -> DataFrame:
 
 def check_capacity(wide: DataFrame, capacity: DataFrame, tol: float = TOL) -> DataFrame:
     """Run, site and week where output plus setup loss exceeds capacity (0 if unknown)."""
-    # Site capacity has one row per site and week: broadcast.
-    j = wide.join(F.broadcast(capacity.select("site", "period", "capacity", "setup_loss")),
+    # Site capacity has one row per site and week.
+    j = wide.join(capacity.select("site", "period", "capacity", "setup_loss"),
                   ["site", "period"], "left")
     used = (j.groupBy(*RUN, "site", "period")
             .agg((F.coalesce(F.sum("qty"), F.lit(0.0))
@@ -80,7 +80,7 @@ def check_plan_rules(wide: DataFrame, ogrid: DataFrame, capacity: DataFrame, fgr
     backlog_no_forecast: backlog in a scored week without forecast.
     """
     j = (wide.join(ogrid.select(*CELL, "demand"), list(CELL), "left")
-         .join(F.broadcast(capacity.select("site", "period", "min_batch")), ["site", "period"], "left")
+         .join(capacity.select("site", "period", "min_batch"), ["site", "period"], "left")
          .join(fgrid.select("customer_id", "product_id", "period", "forecast"),
                ["customer_id", "product_id", "period"], "left"))
     qty, setup = F.col("qty"), F.col("setup")
