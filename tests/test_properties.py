@@ -151,3 +151,20 @@ def test_running_total_splits_a_hot_group_exactly(spark):
     slices = (df.repartitionByRange(5, F.col("grp"), *order).where(F.col("grp") == "hot")
               .select(F.spark_partition_id().alias("p")).distinct().count())
     assert slices > 1
+
+
+def test_month_offsets_match_date_parsing(spark):
+    import datetime as dt
+
+    from stockwise.functions.columns import months_after_version, version_date
+    # Valid months, a month 13, a month 0, too few and too many digits.
+    versions = [202201, 202212, 202306, 202513, 202400, 99912, 1000001, 100001, 999912]
+    dates = [dt.date(2021, 11, 1), dt.date(2022, 1, 1), dt.date(2022, 1, 15), dt.date(2022, 3, 31),
+             dt.date(2023, 5, 2), dt.date(2023, 6, 30), dt.date(2024, 2, 29), None]
+    df = spark.createDataFrame([(v, d) for v in versions for d in dates], "version int, fiscal_date date")
+    parsed = F.try_to_date(F.col("version").cast("string"), "yyyyMM")
+    expected = F.months_between(F.col("fiscal_date"), parsed).cast("int")
+    rows = df.select(months_after_version("version", "fiscal_date").alias("got"), expected.alias("want"),
+                     version_date("version").alias("vd"), parsed.alias("pd")).collect()
+    assert all(r["got"] == r["want"] for r in rows)
+    assert all(r["vd"] == r["pd"] for r in rows)
