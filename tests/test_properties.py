@@ -129,7 +129,8 @@ def test_prepare_parameters_fails_without_a_price(spark, roots):
     assert not st.path_exists(spark, folder + "/out")
 
 
-def test_running_total_splits_a_hot_group_exactly(spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_total_splits_a_hot_group_exactly(spark, descending):
     # One group holds most rows, with repeated order values broken by an id,
     # and costs with fractions; a few small groups sit beside it.
     rng = np.random.default_rng(7)
@@ -137,13 +138,14 @@ def test_running_total_splits_a_hot_group_exactly(spark):
             for i in range(400)]
     rows += [(f"g{k}", k, f"w{k}", 1.5) for k in range(5)]
     df = spark.createDataFrame(rows, "grp string, lot int, id string, cost double")
-    order = [F.col("lot"), F.col("id")]
+    order = [F.col("lot").desc() if descending else F.col("lot"), F.col("id")]
     out = running_total(df, ["grp"], order, F.col("cost"), chunks=5)
     got = {(r["grp"], r["id"]): float(r["_run"]) for r in out.collect()}
     expected = {}
     for grp in {r[0] for r in rows}:
         total = 0.0
-        for _, lot, ident, cost in sorted((r for r in rows if r[0] == grp), key=lambda r: (r[1], r[2])):
+        key = (lambda r: (-r[1], r[2])) if descending else (lambda r: (r[1], r[2]))
+        for _, lot, ident, cost in sorted((r for r in rows if r[0] == grp), key=key):
             total += cost
             expected[(grp, ident)] = total
     assert got.keys() == expected.keys()
