@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockwise.llm.samples import balanced_sample
-from stockwise.llm.text_arrays import (LETTER, SLICE_CHARS, character_classes, code_points, map_texts, per_text,
+from stockwise.llm.text_arrays import (LETTER, SLICE_CHARS, character_classes, code_points, cut_long, map_texts, per_text,
                                        ragged_take, runs, span_hashes)
 
 UNKNOWN = "und"
@@ -161,10 +161,7 @@ def letter_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Lower-cased code points, the spans of words of letters in them, and each text's bounds among the words."""
     points, offsets = code_points(texts)
     starts, ends = runs(character_classes()[points] == LETTER, offsets)
-    if len(starts) and (ends - starts).max() > WORD_CHARS:
-        parts = -(-(ends - starts) // WORD_CHARS)
-        cut = np.repeat(starts, parts) + WORD_CHARS * ragged_take(np.zeros_like(parts), parts)
-        starts, ends = cut, np.minimum(cut + WORD_CHARS, np.repeat(ends, parts))
+    starts, ends = cut_long(starts, ends, WORD_CHARS)
     return _lower()[points], starts, ends, per_text(starts, offsets)
 
 

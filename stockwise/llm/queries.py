@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import bpe_codec, language_id, mixing, quality, token_counts, toxicity
+from stockwise.llm import (bpe_codec, embedding_links, fingerprints, jaccard_join, language_id, mixing, quality,
+                           surrogates, token_counts, toxicity)
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 BPE_MODEL = "byte_bpe_50k.json"
+#: Keys the surrogates of these jobs; set SURROGATE_KEY to a secret of your own for texts that are published.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
 
 
 def tokenizer_path(name: str) -> str:
@@ -35,6 +38,11 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", test.alias("held_out"), "score", "predicted"))
 
 
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of embeddings that share a label."""
+    return embedding_links.near_embeddings(read(spark, root, "embeddings"))
+
+
 def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     return bpe_codec.round_trip_digests(read(spark, root, "documents"), tokenizer_path(BPE_RANKS))
@@ -47,6 +55,21 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", test.alias("held_out"), "score", "predicted")
 
 
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Phrase fingerprints of every document and of a partly replaced version of it, compared."""
+    return fingerprints.fingerprint_neighbours(read(spark, root, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicates(read(spark, root, "documents"), length=3, wanted=90)
+
+
+def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by consistent surrogates."""
+    return surrogates.replace_entities(read(spark, root, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a context of 512 tokens."""
     return token_counts.token_counts(read(spark, root, "documents"), tokenizer_path(BPE_MODEL))

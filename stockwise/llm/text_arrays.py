@@ -15,12 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 SLICE_CHARS = 1_500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_MASK = (1 << 64) - 1
 
 
 def workers_import_package(df: DataFrame) -> None:
@@ -33,7 +33,7 @@ def workers_import_package(df: DataFrame) -> None:
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch, list[str]], pa.RecordBatch],
-              schema: str, text: str = "text", slice_chars: int = SLICE_CHARS) -> DataFrame:
+              schema: str | StructType, text: str = "text", slice_chars: int = SLICE_CHARS) -> DataFrame:
     """``work(rows, texts)`` over slices of ``docs``; null texts arrive as empty strings.
 
     A slice ends once it holds ``slice_chars`` characters; one text is never cut.
@@ -75,15 +75,19 @@ def character_classes() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    out = []
-    for base in (_BASE, inverse):
-        steps = np.full(size, base & _MASK, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return out[0], out[1]
+_POWERS: list[np.ndarray] = []
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse, at least ``size`` of each; longer ones replace those kept."""
+    if not _POWERS or len(_POWERS[0]) < size:
+        size = max(1 << 21, 1 << size.bit_length())
+        _POWERS.clear()
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            steps = np.full(size, base, dtype=np.uint64)
+            steps[0] = 1
+            _POWERS.append(np.cumprod(steps, dtype=np.uint64))
+    return _POWERS
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,8 +107,7 @@ def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     One running polynomial sum over the whole array gives every span's hash
     by a subtraction.
     """
-    size = 1 << max(16, int(len(points) + 1).bit_length())
-    power, inverse = _powers(size)
+    power, inverse = _powers(len(points) + 1)
     sums = np.zeros(len(points) + 1, dtype=np.uint64)
     spread = (points.astype(np.uint64) + np.uint64(0x1F123BB5)) * np.uint64(0xA24BAED4963EE407)
     spread ^= spread >> np.uint64(29)
@@ -130,6 +133,15 @@ def words(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return runs(~blank, offsets)
 
 
+def cut_long(starts: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans, those longer than ``most`` cut into parts of that length."""
+    if not len(starts) or (ends - starts).max() <= most:
+        return starts, ends
+    parts = -(-(ends - starts) // most)
+    cut = np.repeat(starts, parts) + most * ragged_take(np.zeros_like(parts), parts)
+    return cut, np.minimum(cut + most, np.repeat(ends, parts))
+
+
 def per_text(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For spans in order of start: n + 1 positions, text i owning spans ``out[i]:out[i + 1]``."""
     return np.searchsorted(starts, offsets)

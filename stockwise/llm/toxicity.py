@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.samples import balanced_sample
-from stockwise.llm.text_arrays import (SLICE_CHARS, code_points, map_texts, mix, per_text, ragged_take, runs,
+from stockwise.llm.text_arrays import (SLICE_CHARS, code_points, cut_long, map_texts, mix, per_text, ragged_take, runs,
                                        span_hashes, words)
 
 #: Distances from the first to the second and from the second to the third letter of a subsequence.
@@ -54,10 +54,7 @@ def text_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             solid[ragged_take(starts, ends - starts)] = True
             solid[ends[:-1][joined]] = True
             starts, ends = runs(solid, offsets)
-    if len(starts) and (ends - starts).max() > WORD_CHARS:
-        parts = -(-(ends - starts) // WORD_CHARS)
-        cut = np.repeat(starts, parts) + WORD_CHARS * ragged_take(np.zeros_like(parts), parts)
-        starts, ends = cut, np.minimum(cut + WORD_CHARS, np.repeat(ends, parts))
+    starts, ends = cut_long(starts, ends, WORD_CHARS)
     return points, starts, ends, per_text(starts, offsets)
 
 
@@ -214,13 +211,13 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, mine
     random = np.random.default_rng(seed)
     chosen = np.unique(np.concatenate((common[:2000], random.permutation(clean)[:2000])))
     insults = np.concatenate((kernel(*own_codes(bad)), kernel(*_with_inserted_letter(*own_codes(bad), random)))) @ root
-    # The commonest insults weigh most: a text may hold just one of them.
+    # The commonest words weigh most: a text may hold just one insult, and most texts hold the common clean words.
     heavy = np.tile(3 + 30 * behind[1][bad] / behind[1][bad].max(), 2)
     model = blank
     for _ in range(mined_rounds):
         y = np.repeat((1.0, -1.0), (len(insults), len(chosen)))
         w = _svm(np.concatenate((insults, kernel(*own_codes(chosen)) @ root)), y,
-                 np.concatenate((heavy, np.ones(len(chosen)))))
+                 np.concatenate((heavy, 1 + 30 * behind[0][chosen] / behind[0][chosen].max())))
         model = ToxicityModel((mark_table @ (root @ w[:-1]))[place].astype(np.float32), float(w[-1]))
         margins = np.concatenate([model.word_margins(points, starts[example[c]], lengths[c])
                                   for c in np.array_split(clean, 1 + len(clean) // 100_000)])
@@ -250,3 +247,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     kind = docs.schema[id_col].dataType.simpleString()
     scored = map_texts(docs.select(id_col, text), work, f"`{id_col}` {kind}, score double", text, slice_chars)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns; null texts stay."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        return rows.filter(pa.array(held.value.score(texts) < threshold))
+
+    return map_texts(docs, work, docs.schema, text)
