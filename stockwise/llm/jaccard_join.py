@@ -210,8 +210,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
 
     def signed(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         grams, bounds = ngram_sets(texts, length)
-        digests = set_digests(grams, bounds)
-        number, owner = rule.signatures(grams, bounds)
+        digests, size = set_digests(grams, bounds), np.diff(bounds)
+        first = np.zeros(len(texts), dtype=bool)  # of equal sets in a slice one is enough
+        first[np.unique(digests, return_index=True)[1]] = True
+        number, owner = rule.signatures(grams[np.repeat(first, size)],
+                                        np.concatenate(([0], np.cumsum(np.where(first, size, 0)))))
         return pa.RecordBatch.from_arrays([pa.array(number), pa.array(digests[owner])], names=["fragment", "digest"])
 
     fragments = map_texts(docs, signed, "fragment bigint, digest bigint", text)
