@@ -127,7 +127,7 @@ def _in_order(docs: DataFrame, id_col: str, text: str, stretches: int) -> DataFr
 
 
 def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                           stretches: int = 96) -> DataFrame:
+                           stretch: int = 4000, most: int = 10_000) -> DataFrame:
     """Fingerprints of each document and of an edited one, and how alike they and the next document's are.
 
     The edited text has the document's last quarter (rounded down) replaced by
@@ -137,9 +137,13 @@ def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text: str =
     and ``near_next``.  Null texts count as empty; rows without an id have no
     place in the order and are left out; rows that share an id follow each
     other in order of text.
+
+    Tasks work on ``stretch`` consecutive documents each, or on more where
+    that would take more than ``most`` tasks.
     """
     workers_import_package(docs)
     rows = docs.select(id_col, F.coalesce(F.col(text), F.lit("")).alias(text)).where(F.col(id_col).isNotNull())
+    stretches = min(most, rows.select(id_col).count() // stretch + 1)
     names = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kind = docs.schema[id_col].dataType
 

@@ -40,7 +40,7 @@ def ngram_sets(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
     bounds = per_text(starts, offsets)
     count = np.diff(bounds)
     grams = own.copy()
-    for i in range(1, length):
+    for i in range(1, min(length, len(own))):
         grams[:len(own) - i] = mix(grams[:len(own) - i] * np.uint64(3) + own[i:])
     last = np.repeat(bounds[1:], count) - np.arange(len(own))  # words from here to the text's end
     whole = last >= length
