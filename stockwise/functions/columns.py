@@ -37,11 +37,6 @@ def exact_mean(c: str | Column, decimal_type: str = VALUE_DECIMAL) -> Column:
     return F.try_divide(exact_sum(c, decimal_type).cast("double"), F.count(col(c)))
 
 
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den, or NULL when den is zero or NULL."""
-    return F.try_divide(col(num), col(den))
-
-
 def _version_parts(version: str | Column) -> tuple[Column, Column, Column]:
     """(year, month, valid) of a yyyyMM version number."""
     v = col(version)
@@ -71,12 +66,6 @@ def version_date(version: str | Column) -> Column:
     return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 
-def min_max_scaled(value: str | Column, lo: str | Column, hi: str | Column) -> Column:
-    """(value - lo) / (hi - lo); NULL when the range is empty."""
-    v, a, b = col(value), col(lo), col(hi)
-    return F.when(b != a, (v - a) / (b - a))
-
-
 def product_label(product_id: str | Column, tokens: int | None = None) -> Column:
     """Readable label from an underscore-separated product id.
 

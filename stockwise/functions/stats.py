@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from stockwise.session import materialise
 
-BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
-
 
 def box_statistics(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Box-plot statistics of ``value`` per group, exactly.

@@ -98,8 +98,9 @@ def _metric_columns(y, f, extra: bool = False) -> list:
     yd, fd = y.cast(VOLUME_DECIMAL), f.cast(VOLUME_DECIMAL)
     sse = F.sum((y - f) * (y - f))
     sst = F.var_pop(y) * F.count(y)
+    constant = F.min(y) == F.max(y)  # exact, where a sum of squares may leave a trace
     r2 = (F.when(n < 2, F.lit(None).cast("double"))
-          .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+          .when(constant, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - sse / sst))
     cols = [n.alias("n"),
             round_half_even(F.lit(100.0) * F.avg(F.abs(F.try_divide(y - f, y))), 2).alias("mape"),
@@ -182,12 +183,14 @@ def _autocorrelations(series: DataFrame, max_lag: int) -> DataFrame:
     part = Window.partitionBy(*SERIES_KEY)
     ordered = part.orderBy("fiscal_date")
     dev = F.col("realised") - F.avg("realised").over(part)
-    rows = series.select(*SERIES_KEY, "fiscal_date", dev.alias("_dev"))
+    rows = series.select(*SERIES_KEY, "fiscal_date", "realised", dev.alias("_dev"))
     products = [(F.col("_dev") * F.lead("_dev", k).over(ordered)).alias(f"_p{k}")
                 for k in range(max_lag + 1)]
-    rows = rows.select(*SERIES_KEY, *products)
-    sums = rows.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("n"),
-                                         *[F.sum(f"_p{k}").alias(f"_c{k}") for k in range(max_lag + 1)])
+    rows = rows.select(*SERIES_KEY, "realised", *products)
+    constant = F.min("realised") == F.max("realised")  # exact, where deviations may leave a trace
+    squares = F.when(constant, F.lit(0.0)).otherwise(F.sum("_p0")).alias("_c0")
+    sums = rows.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("n"), squares,
+                                         *[F.sum(f"_p{k}").alias(f"_c{k}") for k in range(1, max_lag + 1)])
     lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_c{k}").alias("cov"))
                      for k in range(max_lag + 1)])
     out = sums.select(*SERIES_KEY, "n", F.col("_c0").alias("_ss"), F.explode(lags).alias("_l"))

@@ -180,11 +180,15 @@ def normalised_revenue(ranked: DataFrame) -> DataFrame:
     return min_max_over(ranked.select(*RUN, "revenue"), "revenue").select(*RUN, "score")
 
 
+def mean_fill(cells: DataFrame, ogrid: DataFrame) -> DataFrame:
+    """Mean fill rate of lanes with orders per plan."""
+    return lane_fill(cells, ogrid).groupBy(*RUN).agg(
+        F.avg(F.when(F.col("demand") > 0, F.col("fill"))).alias("mean_fill"))
+
+
 def normalised_fill_rate(cells: DataFrame, ogrid: DataFrame) -> DataFrame:
     """Mean fill rate of lanes with orders per plan, scaled to 0..1 over all plans."""
-    lanes = lane_fill(cells, ogrid)
-    mean = lanes.groupBy(*RUN).agg(F.avg(F.when(F.col("demand") > 0, F.col("fill"))).alias("mean_fill"))
-    return min_max_over(mean, "mean_fill").select(*RUN, "mean_fill", "score")
+    return min_max_over(mean_fill(cells, ogrid), "mean_fill").select(*RUN, "mean_fill", "score")
 
 
 def normalised_setup_cost(setups: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def customer_map_points(customers: DataFrame, forecast: DataFrame, places: DataF
     ``places`` (country, latitude, longitude) supplies coordinates; without
     it they are NULL.  With it, affiliates lacking any field are left out.
     """
-    stock = (one_row_per_customer(customers).where(F.col("affiliate_type") == 1)
+    stock = (one_row_per_customer(customers.where(F.col("affiliate_type") == 1))
              .select("customer_id", "country", "region"))
     demand = (forecast.where(F.col("fiscal_year") == year)
               .groupBy("customer_id").agg(F.sum("volume").cast("bigint").alias("demand")))
@@ -125,6 +125,24 @@ def shipments_with_region(shipments: DataFrame, customers: DataFrame) -> DataFra
                     "country_group", "region"))
 
 
+def lead_time_review(planned: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Planned transport days beside those of deliveries per customer, and how many came later than planned.
+
+    ``planned`` has one row per site and customer; a customer's plan is their
+    mean.  Deliveries are first counted per distinct lead time, so that a large
+    customer's shipments are summed before they meet the plan.
+    """
+    plans = planned.groupBy("customer_id").agg(F.avg("lead_days").alias("planned_days")).where("planned_days is not null")
+    days = (shipments.where(F.col("lead_days").isNotNull()).groupBy("customer_id", "lead_days")
+            .agg(F.count("*").alias("n")))
+    both = days.join(plans, "customer_id", "full")
+    late = F.sum(F.when(F.col("lead_days") > F.col("planned_days") + 1e-6, F.col("n")).otherwise(0))
+    return (both.groupBy("customer_id").agg(
+        F.first("planned_days").alias("planned_days"), F.coalesce(F.sum("n"), F.lit(0)).alias("deliveries"),
+        (F.sum(F.col("lead_days") * F.col("n")) / F.sum("n")).alias("actual_days"), late.alias("late"))
+        .withColumn("late", F.when(F.col("planned_days").isNotNull(), F.col("late"))))
+
+
 def lead_time_distribution(shipped: DataFrame) -> DataFrame:
     """Box statistics of realised lead time per sales region and transport mode."""
     stats = box_statistics(shipped, ["region", "mode"], "lead_days")

@@ -128,16 +128,6 @@ def solution_wide(long: DataFrame) -> DataFrame:
     return out
 
 
-def stack_iterations(frames: dict[int, DataFrame]) -> DataFrame:
-    """Union of per-iteration solution frames, each tagged with its iteration."""
-    items = sorted(frames.items())
-    out = None
-    for it, df in items:
-        tagged = df.withColumn("iteration", F.lit(it).cast("int"))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
-
-
 def valid_prices(prices: DataFrame) -> DataFrame:
     """Price per (customer, product): the row with the lowest row_id."""
     return first_by_row(prices, ("customer_id", "product_id"), "price")

@@ -7,6 +7,8 @@ checkpoint folder), so reruns on the same inputs find their earlier output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from stockwise.sources.tables import PLANNING_TABLES, read_table, scan_inputs
 RUN = ("scenario", "iteration")
 RESULT_COLUMNS = ("scenario", "iteration", "s_total", "backlog_total", "service", "revenue",
                   "distance", "pareto_class", "optimal")
+RESULT_SCHEMA = ("scenario string, iteration int, s_total decimal(38,9), backlog_total decimal(38,9), "
+                 "service decimal(38,9), revenue decimal(38,9), distance double, pareto_class int, optimal int")
 
 
 def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -108,6 +112,41 @@ def prepare_parameters(spark: SparkSession, root: str, horizon: Horizon = PLAN_H
     return out_df
 
 
+#: Measures of each stored parameter table; its other columns are keys.
+MEASURES = {
+    "stock_position": ("opening_stock", "safety_stock"),
+    "forecast_grid": ("forecast",),
+    "site_capacity": ("capacity", "changeover", "min_batch", "line_speed", "setup_loss"),
+    "lane_lead_times": ("lead_days", "lead_weeks"),
+    "order_grid": ("demand",),
+    "unit_prices": ("price",),
+}
+
+
+def load_parameters(spark: SparkSession, root: str, horizon: Horizon = PLAN_HORIZON,
+                    out: str | None = None) -> DataFrame:
+    """Stored parameter tables of one horizon, one row per key and measure.
+
+    Reads what ``prepare_parameters`` stored; only a horizon without stored
+    tables is prepared first.  Tables of other horizons are never read.
+    """
+    base = out or store_root(spark, "parameters", root)
+    paths = {t: f"{base.rstrip('/')}/start={horizon.start}/weeks={horizon.weeks}/{t}" for t in MEASURES}
+    if not all(st.path_exists(spark, f"{p}/_SUCCESS") for p in paths.values()):
+        prepare_parameters(spark, root, horizon, base)
+    keys = {"site": "string", "customer_id": "string", "affiliate_type": "int", "product_id": "string", "period": "int"}
+    frames = []
+    for table, path in paths.items():
+        stored = spark.read.parquet(path)
+        measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                             for m in MEASURES[table]])
+        frames.append(stored.select(
+            F.lit(table).alias("table_name"),
+            *[(F.col(k) if k in stored.columns else F.lit(None)).cast(kind).alias(k) for k, kind in keys.items()],
+            F.inline(measures)))
+    return reduce(DataFrame.unionByName, frames)
+
+
 # ------------------------------------------------------------ stored plans
 
 def import_solutions(spark: SparkSession, root: str, store: str | None = None,
@@ -117,16 +156,30 @@ def import_solutions(spark: SparkSession, root: str, store: str | None = None,
     Per scenario it stores ``variables`` (the wide plan table with stock,
     forecast and orders beside each cell), ``capacity`` (site capacity per
     week) and ``results`` (Pareto class, distance and chosen plan per
-    iteration), results last.  A completely stored scenario is left
+    iteration, with its mean fill rate and number of setups), results last.  A completely stored scenario is left
     untouched; an incomplete one is written again.  The violation counts of
     the plan checks are stored beside them as ``validation``.  Returns the
     stored results of the scenarios in the input.
     """
     inputs = scan_inputs(spark, root, ("solver_values", *PLANNING_TABLES))
+    base = store or store_root(spark, "scenarios", root)
+    found = [r[0] for r in inputs["solver_values"].select("scenario").distinct().collect()]
+    pending = set(found) - set(st.stored_scenarios(spark, base))
+    if pending:
+        inputs["solver_values"] = inputs["solver_values"].where(F.col("scenario").isin(*pending))
+        st.write_scenarios(spark, _imported_tables(inputs, horizon), base)
+    stored = st.read_scenarios(spark, base, "results")
+    if stored is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return stored.where(F.col("scenario").isin(*found)).select(*RESULT_COLUMNS)
+
+
+def _imported_tables(inputs: dict[str, DataFrame], horizon: Horizon) -> dict[str, DataFrame]:
+    """The tables to store for the scenarios in ``inputs['solver_values']``."""
     long = sol.ingest_solutions(inputs["solver_values"])
     params = build_parameters(inputs, horizon)
     # The wide table feeds the stored variables and six checks: materialise it once.
-    wide = _checkpoint(spark, sol.solution_wide(long))
+    wide = materialise(sol.solution_wide(long))
     enriched = sol.scenario_enrich(wide, params["stock_position"], params["forecast_grid"],
                                    params["order_grid"], horizon)
     variables = wide.join(enriched.select(*RUN, *sol.CELL, "opening_stock", "safety_stock",
@@ -136,26 +189,21 @@ def import_solutions(spark: SparkSession, root: str, store: str | None = None,
     names = scenarios.agg(F.sort_array(F.collect_set("scenario"))).scalar()
     capacity = (params["site_capacity"].select(F.explode(names).alias("scenario"), "site", "period",
                                                "capacity"))
-    results = pa.rank_iterations(sol.run_totals(long, inputs["prices"]))
-    base = store or store_root(spark, "scenarios", root)
-    written = st.write_scenarios(spark, {"variables": variables, "capacity": capacity,
-                                         "results": results}, base)
-    if written:
-        checks = {
-            "setup": va.check_setup(wide),
-            "safety_stock": va.check_safety_stock(wide, params["stock_position"]),
-            "stock_backlog": va.check_stock_backlog(wide),
-            "capacity": va.check_capacity(wide, params["site_capacity"]),
-            "demand": va.check_demand(wide, params["order_grid"]),
-            "plan_rules": va.check_plan_rules(wide, params["order_grid"], params["site_capacity"],
-                                              params["forecast_grid"], horizon),
-        }
-        summary = va.validation_summary(scenarios.where(F.col("scenario").isin(written)), checks)
-        (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("scenario").parquet(f"{base}/validation"))
-    stored = st.read_scenarios(spark, base, "results")
-    names = scenarios.select("scenario")
-    return stored.join(names, "scenario", "left_semi").select(*RESULT_COLUMNS)
+    fill = kp.mean_fill(sol.select_variable(long, "x").withColumnRenamed("value", "qty"), params["order_grid"])
+    setups = sol.select_variable(long, "y").groupBy(*RUN).agg(F.sum("value").alias("setups"))
+    results = (pa.rank_iterations(sol.run_totals(long, inputs["prices"]))
+               .join(fill, list(RUN), "left").join(setups, list(RUN), "left"))
+    checks = {
+        "setup": va.check_setup(wide),
+        "safety_stock": va.check_safety_stock(wide, params["stock_position"]),
+        "stock_backlog": va.check_stock_backlog(wide),
+        "capacity": va.check_capacity(wide, params["site_capacity"]),
+        "demand": va.check_demand(wide, params["order_grid"]),
+        "plan_rules": va.check_plan_rules(wide, params["order_grid"], params["site_capacity"],
+                                          params["forecast_grid"], horizon),
+    }
+    return {"variables": variables, "capacity": capacity, "validation": va.validation_summary(scenarios, checks),
+            "results": results}
 
 
 def read_scenarios(spark: SparkSession, root: str, pattern: str = "*",
@@ -189,18 +237,12 @@ def compare_scenarios(spark: SparkSession, root: str, stores: list[str] | None =
         import_solutions(spark, root)
         stores = [store_root(spark, "scenarios", root)]
     results = st.read_scenarios(spark, stores, "results")
-    variables = st.read_scenarios(spark, stores, "variables")
     if results is None:
         schema = ("scenario string, role string, iteration int, service_score double, "
                   "revenue_score double, fill_score double, setup_score double")
         return spark.createDataFrame([], schema)
-    lanes = (variables.groupBy(*RUN, "site", "customer_id", "affiliate_type", "product_id")
-             .agg(F.sum("qty").alias("qty"), F.sum("demand").alias("demand")))
-    mean = lanes.groupBy(*RUN).agg(F.avg(F.when(F.col("demand") > 0, F.col("qty") / F.col("demand")))
-                                   .alias("mean_fill"))
-
-    fill = min_max_over(mean, "mean_fill").select(*RUN, "mean_fill", "score")
-    setups = variables.select(*RUN, F.col("setup").alias("value"))
+    fill = min_max_over(results.select(*RUN, "mean_fill"), "mean_fill")
+    setups = results.select(*RUN, F.col("setups").alias("value"))
     return kp.scenario_profile(pa.representative_iterations(results), kp.normalised_service(results),
                                kp.normalised_revenue(results), fill, kp.normalised_setup_cost(setups))
 
@@ -249,9 +291,18 @@ def plan_scenario(spark: SparkSession, root: str, scenario: str = "base", capaci
     picks the best penalised revenue per threshold, ranks the iterations on
     the service/revenue front and stores variables, capacity and results.
     Each distinct plan's cells are stored once, under the first iteration
-    that chose it.  Returns the stored results (with the chosen
+    that chose it.  A scenario that is stored already is returned as it is; one
+    stored for another capacity factor is an error.  Returns the stored results (with the chosen
     ``candidate`` share of each iteration).
     """
+    base = store or store_root(spark, "planned", root)
+    earlier = _planned_results(spark, base, scenario)
+    if earlier is not None:
+        other = earlier.where(F.col("capacity_factor") != capacity_factor).select("capacity_factor").first()
+        if other:
+            raise ValueError(f"scenario {scenario!r} is stored for capacity factor {other[0]}; "
+                             "plan another factor under another name")
+        return earlier.select(*RESULT_COLUMNS, "candidate")
     inputs = scan_inputs(spark, root, PLANNING_TABLES)
     params = build_parameters(inputs, horizon)
     if capacity_factor != 1.0:
@@ -283,7 +334,11 @@ def plan_scenario(spark: SparkSession, root: str, scenario: str = "base", capaci
     per_iteration = chosen.join(totals.withColumnRenamed("iteration", "candidate"),
                                 ["scenario", "candidate"])
     ranked = pa.rank_iterations(per_iteration.select(*RUN, "s_total", "backlog_total", "service", "revenue"))
-    results = ranked.join(chosen, list(RUN))
+    fill = kp.mean_fill(plan, params["order_grid"]).withColumnRenamed("iteration", "candidate")
+    setups = plan.groupBy(*RUN).agg(F.count_if(F.col("qty") > 0).cast("double").alias("setups"))
+    results = (ranked.join(chosen, list(RUN)).join(fill, ["scenario", "candidate"], "left")
+               .join(setups.withColumnRenamed("iteration", "candidate"), ["scenario", "candidate"], "left")
+               .withColumn("capacity_factor", F.lit(float(capacity_factor))))
 
     first_use = chosen.groupBy("scenario", "candidate").agg(F.min("iteration").alias("iteration"))
     cells = plan.withColumnRenamed("iteration", "candidate").join(first_use, ["scenario", "candidate"])
@@ -307,10 +362,15 @@ def plan_scenario(spark: SparkSession, root: str, scenario: str = "base", capaci
                          "safety_stock", "forecast",
                          F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand")))
     capacity = params["site_capacity"].select(F.lit(scenario).alias("scenario"), "site", "period", "capacity")
-    base = store or store_root(spark, "planned", root)
     st.write_scenarios(spark, {"variables": variables, "capacity": capacity, "results": results}, base)
-    stored = st.read_scenarios(spark, base, "results", scenario)
-    return stored.select(*RESULT_COLUMNS, "candidate")
+    return _planned_results(spark, base, scenario).select(*RESULT_COLUMNS, "candidate")
+
+
+def _planned_results(spark: SparkSession, base: str, scenario: str) -> DataFrame | None:
+    """Stored results of one scenario, None if it is not stored."""
+    if scenario not in st.stored_scenarios(spark, base):
+        return None
+    return st.read_scenarios(spark, base, "results").where(F.col("scenario") == scenario)
 
 
 # ------------------------------------------------------------------ profile

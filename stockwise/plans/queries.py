@@ -47,9 +47,11 @@ def realised_demand(spark: SparkSession, root: str) -> DataFrame:
     return fc.realised_demand(_offsets(spark, root))
 
 
-def forecast_vs_realised(spark: SparkSession, root: str) -> DataFrame:
-    """Realised demand beside the one-month-ahead forecast per country and customer."""
-    return fc.forecast_vs_realised(_offsets(spark, root), level=1, ahead=1)
+def forecast_vs_realised(spark: SparkSession, root: str, level: int = 1, ahead: int = 1) -> DataFrame:
+    """Realised demand beside the forecast made ``ahead`` months before, per country and customer."""
+    history = read_table(spark, root, "forecast_history")
+    offsets = fc.forecast_offsets(history, min(-2, ahead), max(3, ahead))
+    return fc.forecast_vs_realised(offsets, level=level, ahead=ahead)
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -511,9 +513,14 @@ def customer_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_map_points(spark: SparkSession, root: str) -> DataFrame:
-    """Stock-holding affiliates with yearly demand for a map (no coordinates supplied)."""
-    customers, forecast = _read(spark, root, "customer_countries", "forecast")
-    return pr.customer_map_points(customers, forecast)
+    """Stock-holding affiliates with yearly demand and their country's coordinates, for a map."""
+    customers, forecast, places = _read(spark, root, "customer_countries", "forecast", "places")
+    return pr.customer_map_points(customers, forecast, places)
+
+
+def lead_time_review(spark: SparkSession, root: str) -> DataFrame:
+    """Planned transport times beside those of actual deliveries, per customer."""
+    return pr.lead_time_review(lane_lead_times(spark, root), read_table(spark, root, "shipments"))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,17 +32,19 @@ def build_session(app: str = "stockwise", master: str | None = None,
 
 # Part of every store folder name; raise it when stored tables change shape,
 # so tables written by an earlier layout are never read back.
-STORE_VERSION = 1
+STORE_VERSION = 2
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse (shared
-    storage on a cluster) is used and registered as the checkpoint folder.
+    A local session that names none uses a folder under its SQL warehouse; on
+    a cluster that folder may lie on one machine, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/stockwise-work"
     return configured.rstrip("/")
@@ -71,11 +72,6 @@ def store_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/stockwise/{job}/{digest}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the shared folder."""
-    return f"{shared_dir(spark)}/stockwise/{job}/{uuid.uuid4().hex}"
-
-
 def materialise(df):
     """``df`` computed once into the session's checkpoint folder, its lineage cut.
 

@@ -22,6 +22,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                 ("affiliate_type", I)),
     "customer_countries": _schema(("customer_id", S), ("country", S), ("region", S),
                                   ("affiliate_type", I), ("country_group", S)),
+    "places": _schema(("country", S), ("latitude", D), ("longitude", D)),
     "line_capacity": _schema(("row_id", L), ("site", S), ("site_id", S), ("line_id", S),
                              ("process", S), ("period", I), ("capacity", L),
                              ("changeover", D), ("min_batch", L), ("line_speed", D)),

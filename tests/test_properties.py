@@ -95,17 +95,17 @@ def test_candidate_plans_respect_capacity_and_batches(spark, roots):
 def test_stored_scenarios_are_kept_and_incomplete_ones_rewritten(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t1 = {n: spark.createDataFrame([("a", 1, 1.0), ("b", 1, 2.0)], "scenario string, iteration int, v double")
-          for n in st.SCENARIO_TABLES}
+          for n in ("variables", "capacity", "results")}
     assert st.write_scenarios(spark, t1, folder) == ["a", "b"]
     t2 = {n: spark.createDataFrame([("a", 1, 9.0)], "scenario string, iteration int, v double")
-          for n in st.SCENARIO_TABLES}
+          for n in ("variables", "capacity", "results")}
     assert st.write_scenarios(spark, t2, folder) == []
     assert sorted(r.v for r in st.read_scenarios(spark, folder).collect()) == [1.0, 2.0]
     # A scenario whose tables were written but never marked complete is invisible, then rewritten.
     t2["results"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("scenario").parquet(f"{folder}/results_partial")
     t3 = {n: spark.createDataFrame([("c", 1, 3.0)], "scenario string, iteration int, v double")
-          for n in st.SCENARIO_TABLES}
+          for n in ("variables", "capacity", "results")}
     t3["variables"].write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("scenario").parquet(f"{folder}/variables")
     assert "c" not in st.stored_scenarios(spark, folder)
