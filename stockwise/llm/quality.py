@@ -100,7 +100,7 @@ def fit_quality(texts: list[str], labels: np.ndarray, positive_share: float = 0.
     return QualityModel(w[:-1].astype(np.float32), float(w[-1] + shift), bits, scale)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 3000) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 1500) -> QualityModel:
     """Fit on at most about ``per_label`` labelled texts of each class; ``labels`` holds doc_id and the label."""
     rows = balanced_sample(labels, docs, label, per_label)
     return fit_quality(rows["text"].to_pylist(), np.array(rows["label"].to_pylist(), dtype=np.float64))

@@ -101,8 +101,8 @@ class ToxicityModel:
     def forget(self) -> None:
         self.known, self.margins = np.zeros(0, dtype=np.uint64), np.zeros(0)
 
-    def word_margins(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        word, gram, weight = subsequences(letter_codes(points[ragged_take(starts, lengths)]), lengths)
+    def word_margins(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        word, gram, weight = subsequences(codes, lengths)
         return self.bias + np.bincount(word, weight * self.table[gram], len(lengths))
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -120,7 +120,8 @@ class ToxicityModel:
             new[inside] = self.known[at[inside]] != hashes[inside]
             if new.any():
                 fresh = starts[example[new]]
-                margins = self.word_margins(points, fresh, ends[example[new]] - fresh)
+                lengths = ends[example[new]] - fresh
+                margins = self.word_margins(letter_codes(points[ragged_take(fresh, lengths)]), lengths)
                 known = np.concatenate((self.known, hashes[new]))
                 order = np.argsort(known, kind="stable")
                 self.known, self.margins = known[order], np.concatenate((self.margins, margins))[order]
@@ -152,6 +153,41 @@ def _with_inserted_letter(codes: np.ndarray, lengths: np.ndarray,
     return np.insert(codes, np.minimum(place, len(codes)), random.integers(1, 27, len(lengths))), lengths + 1
 
 
+def _labelled_words(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter codes and lengths of the distinct words, and behind how many different words each stands.
+
+    The last has a row for clean and one for toxic texts.  Texts are taken a
+    slice at a time, so memory follows the number of distinct words.
+    """
+    hashes, codes, lengths, pairs = [], [], [], []
+    bounds = np.searchsorted(np.cumsum([len(t) for t in texts]) // SLICE_CHARS, np.arange(
+        1 + sum(map(len, texts)) // SLICE_CHARS)).tolist() + [len(texts)]
+    for a, b in zip(bounds, bounds[1:]):
+        points, starts, ends, own = text_words(texts[a:b])
+        if not len(starts):
+            continue
+        code = letter_codes(points)
+        word = span_hashes(code.astype(np.uint32), starts, ends)
+        before = np.concatenate((np.zeros(1, np.uint64), word[:-1]))
+        label = np.repeat(toxic[a:b], np.diff(own))
+        _, first = np.unique(mix(before * np.uint64(3) + word) + label.astype(np.uint64), return_index=True)
+        pairs.append(np.stack((word[first], before[first], label[first].astype(np.uint64))))
+        found, example = np.unique(word, return_index=True)
+        hashes.append(found)
+        lengths.append((ends - starts)[example])
+        codes.append(code[ragged_take(starts[example], lengths[-1])].astype(np.uint8))
+    if not hashes:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((2, 0))
+    size, code = np.concatenate(lengths), np.concatenate(codes)
+    known, example = np.unique(np.concatenate(hashes), return_index=True)
+    starts = (np.cumsum(size) - size)[example]
+    word, before, label = np.concatenate(pairs, axis=1)
+    _, first = np.unique(mix(before * np.uint64(3) + word) + label, return_index=True)
+    at, label = np.searchsorted(known, word[first]), label[first]
+    behind = np.stack([np.bincount(at[label == k], minlength=len(known)) for k in (0, 1)])
+    return code[ragged_take(starts, size[example])].astype(np.int64), size[example], behind
+
+
 def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, mined_rounds: int = 3,
                  seed: int = 11) -> ToxicityModel:
     """Train on texts labelled 1 (toxic) or 0.
@@ -163,32 +199,24 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, mine
     that score highest are added to the training set round by round.  Without
     such words every text scores low.
     """
-    points, starts, ends, bounds = text_words(texts)
     blank = ToxicityModel(np.zeros(LETTERS ** 3, dtype=np.float32), -1.0)
     toxic = np.asarray(toxic, dtype=bool)
-    if not len(starts) or toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any():
         return blank
-    codes = letter_codes(points)
-    spans = span_hashes(codes.astype(np.uint32), starts, ends)
-    hashes, example, word = np.unique(spans, return_index=True, return_inverse=True)
-    label = np.repeat(toxic, np.diff(bounds))
-    before = np.concatenate(([0], word[:-1]))
-    pairs = np.unique(((word.astype(np.int64) << 31) | before) * 2 + label)
-    behind = np.stack([np.bincount((pairs[pairs % 2 == k] // 2) >> 31, minlength=len(hashes)) for k in (0, 1)])
+    codes, lengths, behind = _labelled_words(texts, toxic)
+    starts = np.cumsum(lengths) - lengths
     share = behind / np.array([[(~toxic).sum()], [toxic.sum()]])
     insult = (behind[1] >= max(3, 0.004 * toxic.sum())) & (share[1] > 20 * share[0])
     if not insult.any():
         return blank
-    lengths = ends[example] - starts[example]
-    clean = np.unique(word[~label])
-    clean = clean[~insult[clean]]
+    clean = np.flatnonzero((behind[0] > 0) & ~insult)
     common = clean[np.argsort(-behind[0][clean], kind="stable")]
     bad = np.flatnonzero(insult)
     bad = bad[np.argsort(-behind[1][bad], kind="stable")]
     marks = np.concatenate((bad[:landmarks // 2], common[lengths[common] > 4][:landmarks // 2]))
 
     def own_codes(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return codes[ragged_take(starts[example[some]], lengths[some])], lengths[some]
+        return codes[ragged_take(starts[some], lengths[some])], lengths[some]
 
     at, gram, weight = subsequences(*own_codes(marks))
     held, row = np.unique(gram, return_inverse=True)
@@ -200,9 +228,11 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, mine
     def kernel(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         own, gram, weight = subsequences(codes, lengths)
         out = np.zeros((len(lengths), len(marks)))
-        if len(own):
-            first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-            out[own[first]] = np.add.reduceat(weight[:, None] * mark_table[place[gram]], first)
+        cuts = np.searchsorted(own, np.arange(0, len(lengths) + 400, 400))  # some words at a time bound the memory
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                first = np.flatnonzero(np.concatenate(([True], own[a + 1:b] != own[a:b - 1])))
+                out[own[a:b][first]] = np.add.reduceat(weight[a:b, None] * mark_table[place[gram[a:b]]], first)
         return out
 
     value, vector = np.linalg.eigh(kernel(*own_codes(marks)))
@@ -219,13 +249,13 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, mine
         w = _svm(np.concatenate((insults, kernel(*own_codes(chosen)) @ root)), y,
                  np.concatenate((heavy, 1 + 30 * behind[0][chosen] / behind[0][chosen].max())))
         model = ToxicityModel((mark_table @ (root @ w[:-1]))[place].astype(np.float32), float(w[-1]))
-        margins = np.concatenate([model.word_margins(points, starts[example[c]], lengths[c])
-                                  for c in np.array_split(clean, 1 + len(clean) // 100_000)])
+        margins = np.concatenate([model.word_margins(*own_codes(c))
+                                  for c in np.array_split(clean, 1 + len(clean) // 20_000)])
         chosen = np.unique(np.concatenate((chosen, clean[np.argsort(-margins, kind="stable")[:1500]])))
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 2000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 1500) -> ToxicityModel:
     """Fit on at most about ``per_label`` labelled texts of each class; ``labels`` holds doc_id and the label."""
     rows = balanced_sample(labels, docs, label, per_label)
     return fit_toxicity(rows["text"].to_pylist(), np.array(rows["label"].to_pylist(), dtype=float) == 1)
