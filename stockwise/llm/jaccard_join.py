@@ -78,6 +78,16 @@ def parity_sketches(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64).reshape(-1, SKETCH)
 
 
+def fine_sketches(grams: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Parity sketches with about a bit for each n-gram, for sets too large for the common size; else empty."""
+    out = []
+    for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+        bits = 1 << (b - a).bit_length() if b - a > 32 * SKETCH else 0
+        odd = np.bincount((grams[a:b] % np.uint64(max(bits, 1))).astype(np.int64), minlength=bits)[:bits] % 2
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return out
+
+
 @dataclass(frozen=True)
 class Overlap:
     """Pairs link when ``parts * |intersection| >= wanted * |union|``."""
@@ -139,18 +149,29 @@ def _compare(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
     sides = [sets.select(F.col("digest").alias(c), F.col("size").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch"))
              for c in "ab"]
     return (pairs.join(sides[0], "a").join(sides[1], "b").where(_possible(rule))
-            .select("a", "b", "a_size", "b_size"))
+            .select("a", "b", "a_size", "b_size", _apart().alias("apart")))
+
+
+def _apart() -> Column:
+    """Hash ranges in which one of two sets has an odd and the other an even number of n-grams."""
+    return sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH)), F.lit(0))
 
 
 def _possible(rule: Overlap) -> Column:
     total = F.col("a_size") + F.col("b_size")
-    apart = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH)), F.lit(0))
     return ((F.least("a_size", "b_size") * rule.parts >= F.greatest("a_size", "b_size") * rule.wanted)
-            & (apart * (rule.parts + rule.wanted) <= total * (rule.parts - rule.wanted)))
+            & (_apart() * (rule.parts + rule.wanted) <= total * (rule.parts - rule.wanted)))
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, text: str) -> DataFrame:
     """The pairs that link: overlaps counted per fragment of the n-gram order, then summed per pair."""
+    fine = [sets.select(F.col("digest").alias(c), F.col("fine").alias(f"{c}_fine")) for c in "ab"]
+    apart = F.aggregate(F.zip_with("a_fine", "b_fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, x: total + x)
+    pairs = materialise(pairs.join(fine[0], "a").join(fine[1], "b").where(
+        (F.size("a_fine") != F.size("b_fine"))
+        | (apart * (rule.parts + rule.wanted) <= (F.col("a_size") + F.col("b_size")) * (rule.parts - rule.wanted)))
+        .drop("a_fine", "b_fine"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     wanted = sets.join(asked, "digest").select(F.col("unit"), "digest")
 
@@ -163,11 +184,11 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, t
         digest = np.repeat(rows.column("digest").to_numpy(zero_copy_only=False), PARTS)
         return pa.RecordBatch.from_arrays(
             [pa.array(digest), pa.array(np.tile(np.arange(PARTS, dtype=np.int32), len(texts))),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.astype(np.int64)))],
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((grams >> np.uint64(30)).astype(np.uint32).view(np.int32)))],
             names=["digest", "part", "grams"])
 
     parts = materialise(map_texts(docs.join(wanted, "unit").select("digest", text), cut,
-                                  "digest bigint, part int, grams array<bigint>", text))
+                                  "digest bigint, part int, grams array<int>", text))
     left = parts.select(F.col("digest").alias("a"), "part", F.col("grams").alias("a_grams"))
     right = parts.select(F.col("digest").alias("b"), "part", F.col("grams").alias("b_grams"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -188,9 +209,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     Documents without words, null texts included, link with nothing.  Rows
     that repeat an id count as one document each, under the same id.
 
-    Equal sets are one node.  All nodes that share a fragment are first
-    compared with two of them; only nodes of such a group that are still
-    unconnected afterwards are compared with each other.
+    Equal sets are one node.  A node is first compared with one other, the
+    closest of those that come first in the fragments it shares; only nodes
+    that share a fragment and are still unconnected afterwards are compared
+    with each other, all of them.
     """
     rule = Overlap(length, wanted, parts)
     docs = docs.select(F.col(id_col).cast("bigint").alias("unit"), text)
@@ -201,12 +223,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
         return pa.RecordBatch.from_arrays(
             [rows.column("unit"), pa.array(np.diff(bounds)), pa.array(set_digests(grams, bounds)),
              pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * SKETCH, pa.int32()),
-                                      pa.array(sketches.reshape(-1)))],
-            names=["unit", "size", "digest", "sketch"])
+                                      pa.array(sketches.reshape(-1))),
+             pa.array(fine_sketches(grams, bounds), pa.list_(pa.int64()))],
+            names=["unit", "size", "digest", "sketch", "fine"])
 
-    described = materialise(map_texts(docs, describe, "unit bigint, size bigint, digest bigint, sketch array<bigint>", text))
+    described = materialise(map_texts(docs, describe, "unit bigint, size bigint, digest bigint, sketch array<bigint>, "
+                                      "fine array<bigint>", text))
     sets = materialise(described.where("size > 0").groupBy("digest")
-                       .agg(F.min("unit").alias("unit"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+                       .agg(F.min("unit").alias("unit"), F.first("size").alias("size"), F.first("sketch").alias("sketch"),
+                            F.first("fine").alias("fine")))
 
     def signed(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         grams, bounds = ngram_sets(texts, length)
@@ -221,10 +246,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     shared = (fragments.groupBy("fragment").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
               .where("low < high"))
     members = materialise(fragments.join(shared, "fragment"))
-    ends = F.explode(F.array("low", "high")).alias("end")
-    pairs = (members.select("digest", ends).where("digest != end")
-             .select(F.least("digest", "end").alias("a"), F.greatest("digest", "end").alias("b")).distinct())
-    links = materialise(_verify(materialise(_compare(pairs, sets, rule)), docs, sets, rule, text))
+    # Each set first meets the closest of those that come first in a fragment of its own.
+    pairs = members.where("digest != low").select(F.col("low").alias("a"), F.col("digest").alias("b")).distinct()
+    closest = F.min_by(F.struct("a", "a_size", "b_size"), F.struct("apart", "a")).alias("best")
+    pairs = materialise(_compare(pairs, sets, rule).groupBy("b").agg(closest).select("b", "best.*"))
+    links = materialise(_verify(pairs, docs, sets, rule, text))
     groups = components(links)
 
     # Fragments whose members are not all connected yet: compare those of different components.
@@ -232,13 +258,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
               .select("fragment", "digest", F.coalesce("component", "digest").alias("component")).distinct())
     placed = materialise(placed)
     split = placed.groupBy("fragment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = placed.join(split.select("fragment"), "fragment").join(sets.drop("unit"), "digest")
+    rest = placed.join(split.select("fragment"), "fragment").join(sets.drop("unit", "fine"), "digest")
     sides = [rest.select("fragment", *[F.col(c).alias(n) for c, n in (
         ("digest", x), ("component", f"{x}_component"), ("size", f"{x}_size"), ("sketch", f"{x}_sketch"))]) for x in "ab"]
     more = (sides[0].join(sides[1], "fragment")
             .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _possible(rule))
             .select("a", "b", "a_size", "b_size").distinct())
-    more = materialise(more.join(pairs, ["a", "b"], "left_anti"))
+    more = materialise(more.join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
     if not more.isEmpty():
         groups = components(links.union(_verify(more, docs, sets, rule, text)))
 
