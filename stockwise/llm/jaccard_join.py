@@ -9,6 +9,7 @@ compare.  Their overlap is counted fragment by fragment and summed per pair.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockwise.llm.components import components
 from stockwise.llm.text_arrays import (code_points, lower_ascii, map_texts, mix, per_text, span_hashes, words)
-from stockwise.session import materialise
+from stockwise.session import materialise, work_dir
 
 #: 64-bit words of a set's parity sketch.
 SKETCH = 16
@@ -144,6 +145,17 @@ class Overlap:
         return np.concatenate(found), np.concatenate(owners)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table beside the session's checkpoints and read back.
+
+    Like a checkpoint, but columns are compressed, which counts where a table
+    has many rows for each document.
+    """
+    path = f"{work_dir(df.sparkSession)}/sets-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
     """The pairs (a, b) that sizes and parity sketches do not rule out."""
     sides = [sets.select(F.col("digest").alias(c), F.col("size").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch"))
@@ -242,10 +254,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
                                         np.concatenate(([0], np.cumsum(np.where(first, size, 0)))))
         return pa.RecordBatch.from_arrays([pa.array(number), pa.array(digests[owner])], names=["fragment", "digest"])
 
-    fragments = map_texts(docs, signed, "fragment bigint, digest bigint", text)
+    # Dealt out by fragment once: the shared ones are found in, and picked from, the same shuffle.
+    fragments = map_texts(docs, signed, "fragment bigint, digest bigint", text).repartition("fragment")
     shared = (fragments.groupBy("fragment").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
               .where("low < high"))
-    members = materialise(fragments.join(shared, "fragment"))
+    members = stored(fragments.join(shared, "fragment").select("fragment", "digest", "low"))
     # Each set first meets the closest of those that come first in a fragment of its own.
     pairs = members.where("digest != low").select(F.col("low").alias("a"), F.col("digest").alias("b")).distinct()
     closest = F.min_by(F.struct("a", "a_size", "b_size"), F.struct("apart", "a")).alias("best")
@@ -256,7 +269,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     # Fragments whose members are not all connected yet: compare those of different components.
     placed = (members.join(groups.withColumnRenamed("node", "digest"), "digest", "left")
               .select("fragment", "digest", F.coalesce("component", "digest").alias("component")).distinct())
-    placed = materialise(placed)
+    placed = stored(placed)
     split = placed.groupBy("fragment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rest = placed.join(split.select("fragment"), "fragment").join(sets.drop("unit", "fine"), "digest")
     sides = [rest.select("fragment", *[F.col(c).alias(n) for c, n in (
