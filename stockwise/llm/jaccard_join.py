@@ -178,9 +178,14 @@ def _possible(rule: Overlap) -> Column:
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, text: str) -> DataFrame:
     """The pairs that link: overlaps counted per fragment of the n-gram order, then summed per pair."""
     fine = [sets.select(F.col("digest").alias(c), F.col("fine").alias(f"{c}_fine")) for c in "ab"]
+    short = F.least(F.size("a_fine"), F.size("b_fine"))
+    folded = [F.when((short > 0) & (F.size(c) == 2 * short), F.zip_with(
+        F.slice(c, 1, short), F.slice(c, short + 1, short), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(c))
+        for c in ("a_fine", "b_fine")]  # a sketch twice as long becomes as long as the other
     apart = F.aggregate(F.zip_with("a_fine", "b_fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                         lambda total, x: total + x)
-    pairs = materialise(pairs.join(fine[0], "a").join(fine[1], "b").where(
+    sketched = pairs.join(fine[0], "a").join(fine[1], "b")
+    pairs = materialise(sketched.withColumns({"a_fine": folded[0], "b_fine": folded[1]}).where(
         (F.size("a_fine") != F.size("b_fine"))
         | (apart * (rule.parts + rule.wanted) <= (F.col("a_size") + F.col("b_size")) * (rule.parts - rule.wanted)))
         .drop("a_fine", "b_fine"))

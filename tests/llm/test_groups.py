@@ -27,8 +27,9 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, length, wanted):
     random = np.random.default_rng(4)
     words = [f"w{i}" for i in range(60)]
     texts = [None, "", " \t", "Two words", "two WORDS", "three small words"]
-    for size in (12, 40, 150, 400):
+    for size in (12, 40, 150, 400, 1027):
         base = list(random.choice(words, size))
+        texts.append(" ".join(base + [f"end{i}" for i in range(9)]))
         for edits in (0, 0, 1, 1, 2, 4, 8):
             own = base.copy()
             for at in random.integers(0, size, edits):
