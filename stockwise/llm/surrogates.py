@@ -11,6 +11,8 @@ Everything here is a DataFrame expression.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,12 @@ KEPT = {
 SIGN = r"[\p{L}\p{N}]"
 #: Letters that stand in for each other: vowels and consonants of each script.
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ")
-ROUNDS = 40
+#: First and last letter of the stand-ins for a script's other letters; scripts not listed get Latin ones.
+SCRIPTS = {"Cyrillic": "ая", "Greek": "αω", "Armenian": "աֆ", "Hebrew": "את", "Arabic": "اغ", "Devanagari": "अह",
+           "Bengali": "কহ", "Tamil": "கஹ", "Thai": "กฮ", "Georgian": "აჰ", "Hiragana": "あん", "Katakana": "アン",
+           "Hangul": "가곿", "Han": "一仿"}
+#: So many draws keep the length; each further one adds a letter or digit, so there is always room for another.
+SAME_LENGTH = 8
 
 
 def entity_kind(entity: Column) -> Column:
@@ -54,26 +61,31 @@ def entity_kind(entity: Column) -> Column:
 
 
 def _draw(kind: Column, core: Column, again: Column, key: str) -> Column:
-    """The letters and digits that replace ``core``, another set for each value of ``again``."""
+    """What replaces each letter and digit of ``core``, another set for each value of ``again``.
+
+    Signs that make it longer than ``core`` stand before the last.
+    """
     seed = F.concat_ws("|", F.lit(key), kind, F.lower(core), again.cast("string"))
     stream = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("|more")), 256))
-    signs = F.regexp_extract_all(core, F.lit(f"({SIGN})"), F.lit(1))
+    own = F.regexp_extract_all(core, F.lit(f"({SIGN})"), F.lit(1))
+    signs = F.concat(own, F.array_repeat(F.get(own, F.size(own) - 1), F.greatest(again - SAME_LENGTH + 1, F.lit(0))))
     hexadecimal = core.rlike("^[0-9a-f]{16,}$")
 
     def stand_in(sign: Column, place: Column) -> Column:
         value = F.conv(F.substring(stream, (place % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
         low = F.lower(sign)
         pools = [F.when(F.lit(pool).contains(low), F.lit(pool)) for pool in LETTERS]
-        pool = F.when(hexadecimal, F.lit("abcdef")).otherwise(F.coalesce(*pools, low))
+        pools += [F.when(low.rlike(rf"\p{{Is{script}}}"), F.lit("".join(filter(str.isalpha, map(chr, range(
+            ord(ends[0]), ord(ends[1]) + 1)))))) for script, ends in SCRIPTS.items()]
+        pool = F.when(hexadecimal, F.lit("abcdef")).otherwise(F.coalesce(*pools, F.lit("".join(LETTERS[:2]))))
         letter = F.substring(pool, value % F.length(pool) + 1, F.lit(1))
         last = (kind == "name") & (place == F.size(signs) - 1)
-        return (F.when(sign.rlike("[0-9]"), (value % 10).cast("string")).when(last, sign)
+        return (F.when(sign.rlike(r"\p{N}"), (value % 10).cast("string")).when(last, sign)
                 .when(sign == low, letter).otherwise(F.upper(letter)))
 
-    plain = F.array_join(F.transform(signs, stand_in), "")
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         F.conv(F.substring(stream, i * 4 + 1, F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string")), ".")
-    return F.when(kind == "address", octets).otherwise(plain)
+    return F.when(kind == "address", F.array(octets)).otherwise(F.transform(signs, stand_in))
 
 
 def _with_check_digit(number: Column) -> Column:
@@ -86,10 +98,11 @@ def _with_check_digit(number: Column) -> Column:
 
 
 def _lay_out(shape: Column, signs: Column) -> Column:
-    """``signs`` put in the places of the letters and digits of ``shape``."""
+    """``signs`` put in the places of the letters and digits of ``shape``; surplus ones stand before the last."""
     gaps = F.split(shape, SIGN, -1)
-    each = F.concat(F.regexp_extract_all(signs, F.lit("(?s)(.)"), F.lit(1)), F.array(F.lit("")))
-    return F.array_join(F.flatten(F.zip_with(gaps, each, lambda g, s: F.array(g, s))), "")
+    places = F.size(gaps) - 1
+    gaps = F.concat(F.slice(gaps, 1, places), F.array_repeat(F.lit(""), F.size(signs) - places), F.slice(gaps, -1, 1))
+    return F.array_join(F.flatten(F.zip_with(gaps, F.concat(signs, F.array(F.lit(""))), lambda g, s: F.array(g, s))), "")
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -105,23 +118,21 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
                         .withColumn("core", F.when(F.col("kind") == "address", F.col("body"))
                                     .otherwise(F.lower(F.regexp_replace("body", rf"[^\p{{L}}\p{{N}}]", "")))))
     cores = materialise(parts.select("kind", "core").distinct().withColumn("again", F.lit(0)))
-    taken = cores.select("kind", F.col("core").alias("drawn"), F.lit(True).alias("real"))
-    order = Window.partitionBy("kind", "drawn").orderBy("again", "core")
-    for _ in range(ROUNDS):
-        drawn = cores.withColumn("drawn", _draw(F.col("kind"), F.col("core"), F.col("again"), key))
-        judged = materialise(drawn.join(taken, ["kind", "drawn"], "left")
-                             .withColumn("clash", (F.row_number().over(order) > 1) | F.col("real").isNotNull()))
+    taken, settled = cores.select("kind", F.col("core").alias("drawn")), []
+    order = Window.partitionBy("kind", "drawn").orderBy("core")
+    while not settled or not cores.isEmpty():
+        drawn = cores.withColumn("drawn", F.array_join(_draw(F.col("kind"), F.col("core"), F.col("again"), key), ""))
+        clash = (F.row_number().over(order) > 1) | F.col("taken").isNotNull()
         # One or two signs leave no room for another choice.
-        clashes = F.col("clash") & (F.length("core") > 3)
-        if judged.where(clashes).isEmpty():
-            break
-        cores = judged.select("kind", "core", (F.col("again") + clashes.cast("int")).alias("again"))
-    else:
-        raise ValueError(f"entities still share surrogates after {ROUNDS} draws")
-    settled = judged.select("kind", "core", "again")
+        judged = materialise(drawn.join(taken.withColumn("taken", F.lit(True)), ["kind", "drawn"], "left")
+                             .withColumn("clash", clash & (F.length("core") > 3)))
+        settled.append(judged.where("not clash").select("kind", "core", "again"))
+        taken = taken.union(judged.where("not clash and taken is null").select("kind", "drawn")).distinct()
+        cores = judged.where("clash").select("kind", "core", (F.col("again") + 1).alias("again"))
+    settled = reduce(DataFrame.union, settled)
     cased = _draw(F.col("kind"), F.regexp_replace("body", rf"[^\p{{L}}\p{{N}}]", ""), F.col("again"), key)
-    laid = F.when(F.col("kind") == "address", _draw(F.col("kind"), F.col("core"), F.col("again"), key)).otherwise(
-        _lay_out(F.col("body"), cased))
+    laid = F.when(F.col("kind") == "address", F.array_join(_draw(F.col("kind"), F.col("core"), F.col("again"), key), "")
+                  ).otherwise(_lay_out(F.col("body"), cased))
     whole = (parts.join(settled, ["kind", "core"]).withColumn("new", laid)
              .groupBy("entity", "kind", "kept").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("new")))
     number = F.concat("kept", F.array_join(F.col("new.new"), " "))

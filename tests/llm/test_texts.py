@@ -120,3 +120,14 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_kind(spark):
     assert digits[0] == digits[1] and digits[2] == digits[3] != "4041894974608795"
     luhn = sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits[2])))
     assert luhn % 10 == 0
+
+
+def test_surrogates_for_letters_of_every_script(spark):
+    # The secrets are made up for the test.
+    texts = ["token:请在此处输入您的令牌", "password: كلمةالمرور", "token=ⴰⴱⴳⴷⴹⴻ", "secret: ******"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_entities(rows, "key").collect()}
+    for i in range(3):
+        assert len(found[i]) == len(texts[i]) and not set(found[i][-4:]) <= set(texts[i][-8:])
+        assert found[i][:5] == texts[i][:5]
+    assert all("\u4e00" <= c <= "\u9fff" for c in found[0][6:]) and found[3] == texts[3]
