@@ -94,7 +94,7 @@ def _with_check_digit(number: Column) -> Column:
     weighed = F.transform(digits, lambda d, i: F.when(i == 0, 0).when(i % 2 == 0, d.cast("int")).otherwise(
         d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)))
     total = F.aggregate(weighed, F.lit(0), lambda a, x: a + x)
-    return F.concat(F.expr("left(number, length(number) - 1)"), ((10 - total % 10) % 10).cast("string"))
+    return F.concat(F.left(number, F.length(number) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
 def _lay_out(shape: Column, signs: Column) -> Column:
@@ -110,30 +110,32 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     kept = F.coalesce(*[F.when(F.col("kind") == k, F.regexp_extract("entity", p, 0)) for k, p in KEPT.items()], F.lit(""))
     known = (entities.distinct().withColumn("kind", F.coalesce(entity_kind(F.col("entity")), F.lit("secret")))
              .withColumn("kept", kept)
-             .withColumn("body", F.expr("substring(entity, length(kept) + 1)"))
-             .withColumn("body", F.when(F.col("kind") == "email", F.regexp_replace("body", r"\.[A-Za-z]+$", ""))
-                         .otherwise(F.col("body"))))
+             .withColumn("body", F.expr("substring(entity, length(kept) + 1)")))
     bodies = F.when(F.col("kind") == "name", F.split("body", " ")).otherwise(F.array("body"))
-    parts = materialise(known.select("entity", "kind", "kept", F.posexplode(bodies).alias("place", "body"))
+    lead = F.when(F.col("kind").isin("card", "phone", "account"), F.lower(F.regexp_replace("kept", rf"[^\p{{L}}\p{{N}}]", "")))
+    parts = materialise(known.select("entity", "kind", "kept", F.coalesce(lead, F.lit("")).alias("lead"),
+                                     F.posexplode(bodies).alias("place", "body"))
                         .withColumn("core", F.when(F.col("kind") == "address", F.col("body"))
                                     .otherwise(F.lower(F.regexp_replace("body", rf"[^\p{{L}}\p{{N}}]", "")))))
-    cores = materialise(parts.select("kind", "core").distinct().withColumn("again", F.lit(0)))
-    taken, settled = cores.select("kind", F.col("core").alias("drawn")), []
-    order = Window.partitionBy("kind", "drawn").orderBy("core")
+    cores = materialise(parts.where("core != ''").select("kind", "lead", "core").distinct().withColumn("again", F.lit(0)))
+    # Whole surrogates that are somebody's real data, or given away already.
+    taken, settled = cores.select("kind", F.concat("lead", "core").alias("drawn")).distinct(), []
+    order = Window.partitionBy("kind", "drawn").orderBy("lead", "core")
     while not settled or not cores.isEmpty():
-        drawn = cores.withColumn("drawn", F.array_join(_draw(F.col("kind"), F.col("core"), F.col("again"), key), ""))
-        clash = (F.row_number().over(order) > 1) | F.col("taken").isNotNull()
-        # One or two signs leave no room for another choice.
-        judged = materialise(drawn.join(taken.withColumn("taken", F.lit(True)), ["kind", "drawn"], "left")
-                             .withColumn("clash", clash & (F.length("core") > 3)))
-        settled.append(judged.where("not clash").select("kind", "core", "again"))
-        taken = taken.union(judged.where("not clash and taken is null").select("kind", "drawn")).distinct()
-        cores = judged.where("clash").select("kind", "core", (F.col("again") + 1).alias("again"))
+        number = F.concat("lead", F.array_join(_draw(F.col("kind"), F.col("core"), F.col("again"), key), ""))
+        drawn = cores.withColumn("drawn", number).withColumn(
+            "drawn", F.when(F.col("kind") == "card", _with_check_digit(F.col("drawn"))).otherwise(F.col("drawn")))
+        judged = materialise(drawn.join(taken.withColumn("taken", F.lit(True)), ["kind", "drawn"], "left").withColumn(
+            "clash", (F.row_number().over(order) > 1) | F.col("taken").isNotNull()))
+        settled.append(judged.where("not clash").select("kind", "lead", "core", "again"))
+        taken = taken.union(judged.where("not clash").select("kind", "drawn"))
+        cores = judged.where("clash").select("kind", "lead", "core", (F.col("again") + 1).alias("again"))
     settled = reduce(DataFrame.union, settled)
     cased = _draw(F.col("kind"), F.regexp_replace("body", rf"[^\p{{L}}\p{{N}}]", ""), F.col("again"), key)
     laid = F.when(F.col("kind") == "address", F.array_join(_draw(F.col("kind"), F.col("core"), F.col("again"), key), "")
                   ).otherwise(_lay_out(F.col("body"), cased))
-    whole = (parts.join(settled, ["kind", "core"]).withColumn("new", laid)
+    whole = (parts.join(settled, ["kind", "lead", "core"], "left")
+             .withColumn("new", F.when(F.col("again").isNull(), F.col("body")).otherwise(laid))
              .groupBy("entity", "kind", "kept").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("new")))
     number = F.concat("kept", F.array_join(F.col("new.new"), " "))
     return (whole.withColumn("number", number).select(
@@ -147,9 +149,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
     ``key`` is a secret of the caller: the same key gives the same surrogates.
     Null texts stay null with 0 entities.  Rows with equal texts get equal
-    results, so the lists of surrogates are made once per distinct text.  An
-    entity that ends in the check digit of a card may share its surrogate with
-    one that differs in that digit only.
+    results, so the lists of surrogates are made once per distinct text.
     """
     body, mark, news = f"`{text}`", "_text_digest", "_surrogates"
     found = (docs.select(F.md5(F.col(body).cast("binary")).alias(mark),

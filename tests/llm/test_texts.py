@@ -131,3 +131,12 @@ def test_surrogates_for_letters_of_every_script(spark):
         assert len(found[i]) == len(texts[i]) and not set(found[i][-4:]) <= set(texts[i][-8:])
         assert found[i][:5] == texts[i][:5]
     assert all("\u4e00" <= c <= "\u9fff" for c in found[0][6:]) and found[3] == texts[3]
+
+
+def test_distinct_entities_get_distinct_surrogates(spark):
+    # Names and addresses are invented.
+    names = [a + b + "m" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"] + ["Li", "Wu", "Xu", "Lee"]
+    texts = [f"Mr. {n}" for n in names] + [f"info@acme.{e}" for e in ("com", "de", "fr", "org", "co.uk")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r.text for r in surrogates.replace_entities(rows, "key").collect()]
+    assert len({t.lower() for t in found}) == len(texts) and not set(found) & set(texts)
