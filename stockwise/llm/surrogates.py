@@ -20,6 +20,8 @@ from stockwise.session import materialise
 
 #: Forms of address before a name.
 TITLE = r"(?:Mrs?|Ms|Miss|Herrn?|Frau|Mme|Mlle|Monsieur|Madame|Señora?|Sra?|г-н|г-жа)\.? "
+#: One word of a name; a genitive ending is left out.
+NAME = r"\p{Lu}(?:\p{L}|['’-](?!s\b)(?=\p{L}))+"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 #: What is looked for, by kind; the earliest match counts, and of several at one place the first kind listed.
 KINDS = {
@@ -27,12 +29,14 @@ KINDS = {
     "secret": r"(?i:\b(?:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"']{6,}",
     "key": r"\bAKIA[0-9A-Z]{12,}\b",
     "address": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.[0-9])",
-    "card": r"(?<![\w+-])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{3,4}(?![\w-])",
+    "card": r"(?<![\w+-])(?:[2-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{3,4}|3[0-9]{3}[ -]?[0-9]{6}[ -]?[0-9]{4,5})(?![\w-])",
     "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ -]?)?\([0-9]{2,4}\)[ -]?[0-9]{3,4}[ -]?[0-9]{3,5}(?!\w)"
-             r"|(?<![\w+])\+[0-9]{1,3}(?:[ -]?[0-9]{2,4}){3,4}(?!\w)|(?<![\w-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![\w-])",
+             r"|(?<![\w+])(?:\+[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?[0-9]|0[1-9])(?:[ .-][0-9]{2}){4}(?![\w-])"
+             r"|(?<![\w+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?!\w)"
+             r"|(?<![\w-])(?<![0-9]\.)[0-9]{3}[ .-][0-9]{3}[.-][0-9]{4}(?![\w-])",
     "number": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"(?<!\w){TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\w){TITLE}{NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: What stays in front of the part that is replaced.
@@ -56,8 +60,16 @@ SAME_LENGTH = 8
 
 
 def entity_kind(entity: Column) -> Column:
-    """The first kind whose pattern matches the whole entity."""
-    return F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), k) for k, p in KINDS.items()])
+    """The first kind whose pattern matches the whole entity; "plain" for card numbers with a wrong check digit."""
+    found = [F.when(entity.rlike(f"^(?:{p})$"), F.when(entity == _with_check_digit(entity), k).otherwise("plain")
+                    if k == "card" else F.lit(k)) for k, p in KINDS.items()]
+    return F.coalesce(*found, F.when(entity.rlike(f"^{NAME}$"), "name"), F.lit("secret"))
+
+
+def _with_names(words: Column) -> Column:
+    """The pattern of all entities in a text where ``words`` are somebody's names."""
+    bare = F.concat(F.lit(r"|(?<![\p{L}\p{N}_])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.concat(F.lit(ENTITY), F.when(F.size(words) > 0, bare).otherwise(""))
 
 
 def _draw(kind: Column, core: Column, again: Column, key: str) -> Column:
@@ -108,7 +120,7 @@ def _lay_out(shape: Column, signs: Column) -> Column:
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``entity``, ``kind`` and ``surrogate`` for every distinct ``entity``."""
     kept = F.coalesce(*[F.when(F.col("kind") == k, F.regexp_extract("entity", p, 0)) for k, p in KEPT.items()], F.lit(""))
-    known = (entities.distinct().withColumn("kind", F.coalesce(entity_kind(F.col("entity")), F.lit("secret")))
+    known = (entities.distinct().withColumn("kind", entity_kind(F.col("entity")))
              .withColumn("kept", kept)
              .withColumn("body", F.expr("substring(entity, length(kept) + 1)")))
     bodies = F.when(F.col("kind") == "name", F.split("body", " ")).otherwise(F.array("body"))
@@ -117,7 +129,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
                                      F.posexplode(bodies).alias("place", "body"))
                         .withColumn("core", F.when(F.col("kind") == "address", F.col("body"))
                                     .otherwise(F.lower(F.regexp_replace("body", rf"[^\p{{L}}\p{{N}}]", "")))))
-    cores = materialise(parts.where("core != ''").select("kind", "lead", "core").distinct().withColumn("again", F.lit(0)))
+    cores = materialise(parts.where("core != '' and kind != 'plain'").select("kind", "lead", "core").distinct().withColumn("again", F.lit(0)))
     # Whole surrogates that are somebody's real data, or given away already.
     taken, settled = cores.select("kind", F.concat("lead", "core").alias("drawn")).distinct(), []
     order = Window.partitionBy("kind", "drawn").orderBy("lead", "core")
@@ -149,20 +161,28 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
     ``key`` is a secret of the caller: the same key gives the same surrogates.
     Null texts stay null with 0 entities.  Rows with equal texts get equal
-    results, so the lists of surrogates are made once per distinct text.
+    results, so the lists of surrogates are made once per distinct text.  A
+    name found behind a form of address is replaced wherever its words stand
+    in the same text.
     """
-    body, mark, news = f"`{text}`", "_text_digest", "_surrogates"
-    found = (docs.select(F.md5(F.col(body).cast("binary")).alias(mark),
-                         F.regexp_extract_all(F.col(body), F.lit(ENTITY), F.lit(0)).alias("found"))
-             .where(F.size("found") > 0).distinct())
-    places = materialise(found.select(mark, F.posexplode("found").alias("place", "entity")))
+    body, mark, news, names = f"`{text}`", "_text_digest", "_surrogates", "_names"
+    titled = F.filter("found", lambda e: e.rlike(f"^{TITLE}"))
+    words = F.flatten(F.transform(titled, lambda e: F.split(F.regexp_replace(e, f"^{TITLE}", ""), " ")))
+    again = F.regexp_extract_all(F.col(body), _with_names(F.col(names)), F.lit(0))
+    found = (docs.select(F.col(body), F.regexp_extract_all(F.col(body), F.lit(ENTITY), F.lit(0)).alias("found"))
+             .withColumn(names, F.sort_array(F.array_distinct(words), asc=False))  # longer ones before their beginnings
+             .select(F.md5(F.col(body).cast("binary")).alias(mark), names,
+                     F.when(F.size(names) > 0, again).otherwise(F.col("found")).alias("found")))
+    # Stored before empty lists are dropped, or the filter would search every text again.
+    places = materialise(materialise(found.distinct()).select(mark, names, F.posexplode("found").alias("place", "entity")))
     table = surrogate_table(places.select("entity"), key)
-    lists = (places.join(table.select("entity", "surrogate"), "entity").groupBy(mark)
-             .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias(news)))
-    between = F.split(F.col(body), ENTITY, -1)
+    lists = (places.join(table, "entity").groupBy(mark)
+             .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias(news),
+                  F.first(names).alias(names), F.count_if(F.col("kind") != "plain").cast("int").alias("_n")))
+    between = F.split(F.col(body), _with_names(F.col(names)), -1)
     joined = F.array_join(F.flatten(F.zip_with(between, F.concat(F.col(news), F.array(F.lit(""))),
                                                lambda a, b: F.array(a, b))), "")
     return (docs.withColumn(mark, F.md5(F.col(body).cast("binary"))).join(lists, mark, "left")
             .select(*[F.when(F.col(news).isNull(), F.col(body)).otherwise(joined).alias(text) if c == text
                       else F.col(f"`{c}`") for c in docs.columns],
-                    F.coalesce(F.size(news), F.lit(0)).alias("n_entities")))
+                    F.coalesce("_n", F.lit(0)).alias("n_entities")))

@@ -140,3 +140,16 @@ def test_distinct_entities_get_distinct_surrogates(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = [r.text for r in surrogates.replace_entities(rows, "key").collect()]
     assert len({t.lower() for t in found}) == len(texts) and not set(found) & set(texts)
+
+
+def test_later_mentions_and_more_number_formats_are_replaced(spark):
+    # Names and numbers are invented or published for testing.
+    private = ["+33 1 42 68 53 00", "01 42 68 53 00", "555.123.4567", "2223 0031 2200 3222", "3782 822463 10005"]
+    texts = ["Mr. John Smith left. Smith's car and John stay, Smithson too.", *private, "4111 1111 1111 1112"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r for r in surrogates.replace_entities(rows, "key").collect()}
+    words = found[0].text.split()
+    assert words[2] == words[4][:-2] and words[1] == words[7] and words[4].endswith("'s")
+    assert "Smithson" in words and not {"John", "Smith", "Smith's"} & set(words)
+    assert [found[i].n_entities for i in range(7)] == [3, 1, 1, 1, 1, 1, 0]
+    assert all(found[i].text != texts[i] for i in range(6)) and found[6].text == texts[6]
