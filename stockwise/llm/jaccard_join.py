@@ -175,8 +175,11 @@ def _possible(rule: Overlap) -> Column:
             & (_apart() * (rule.parts + rule.wanted) <= total * (rule.parts - rule.wanted)))
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, text: str) -> DataFrame:
-    """The pairs that link: overlaps counted per fragment of the n-gram order, then summed per pair."""
+def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, text: str, repeats: bool) -> DataFrame:
+    """The pairs that link: overlaps counted per fragment of the n-gram order, then summed per pair.
+
+    ``repeats`` tells whether several rows of ``docs`` have the same id.
+    """
     fine = [sets.select(F.col("digest").alias(c), F.col("fine").alias(f"{c}_fine")) for c in "ab"]
     short = F.least(F.size("a_fine"), F.size("b_fine"))
     folded = [F.when((short > 0) & (F.size(c) == 2 * short), F.zip_with(
@@ -199,13 +202,14 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, t
         counts = np.bincount(owner * PARTS + part, minlength=len(texts) * PARTS)
         ends = np.concatenate(([0], np.cumsum(counts)))
         digest = np.repeat(rows.column("digest").to_numpy(zero_copy_only=False), PARTS)
+        own = np.repeat(set_digests(grams, bounds), PARTS) == digest  # not another text under the same id
         return pa.RecordBatch.from_arrays(
             [pa.array(digest), pa.array(np.tile(np.arange(PARTS, dtype=np.int32), len(texts))),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((grams >> np.uint64(30)).astype(np.uint32).view(np.int32)))],
-            names=["digest", "part", "grams"])
+            names=["digest", "part", "grams"]).filter(pa.array(own))
 
-    parts = materialise(map_texts(docs.join(wanted, "unit").select("digest", text), cut,
-                                  "digest bigint, part int, grams array<int>", text))
+    parts = map_texts(docs.join(wanted, "unit").select("digest", text), cut, "digest bigint, part int, grams array<int>", text)
+    parts = materialise(parts.dropDuplicates(["digest", "part"]) if repeats else parts)
     left = parts.select(F.col("digest").alias("a"), "part", F.col("grams").alias("a_grams"))
     right = parts.select(F.col("digest").alias("b"), "part", F.col("grams").alias("b_grams"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -249,6 +253,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     sets = materialise(described.where("size > 0").groupBy("digest")
                        .agg(F.min("unit").alias("unit"), F.first("size").alias("size"), F.first("sketch").alias("sketch"),
                             F.first("fine").alias("fine")))
+    repeats = not described.groupBy("unit").count().where("count > 1").isEmpty()
 
     def signed(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         grams, bounds = ngram_sets(texts, length)
@@ -268,7 +273,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     pairs = members.where("digest != low").select(F.col("low").alias("a"), F.col("digest").alias("b")).distinct()
     closest = F.min_by(F.struct("a", "a_size", "b_size"), F.struct("apart", "a")).alias("best")
     pairs = materialise(_compare(pairs, sets, rule).groupBy("b").agg(closest).select("b", "best.*"))
-    links = materialise(_verify(pairs, docs, sets, rule, text))
+    links = materialise(_verify(pairs, docs, sets, rule, text, repeats))
     groups = components(links)
 
     # Fragments whose members are not all connected yet: compare those of different components.
@@ -284,7 +289,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
             .select("a", "b", "a_size", "b_size").distinct())
     more = materialise(more.join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
     if not more.isEmpty():
-        groups = components(links.union(_verify(more, docs, sets, rule, text)))
+        groups = components(links.union(_verify(more, docs, sets, rule, text, repeats)))
 
     labelled = described.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select(
         "unit", "size", F.when(F.col("size") > 0, F.coalesce("component", "digest")).alias("group"))

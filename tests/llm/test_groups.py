@@ -48,6 +48,16 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, length, wanted):
     assert all(found[i].n_shingles == len(s) for i, s in enumerate(sets))
 
 
+def test_repeated_rows_do_not_link_what_is_too_far_apart(spark):
+    base = [f"w{i}" for i in range(504)]
+    far = base[:-61] + [f"x{i}" for i in range(61)]  # 439 of 561 n-grams in common
+    near = base[:-20] + [f"y{i}" for i in range(20)]
+    texts = [(1, base), (1, base), (2, far), (2, far), (3, near), (3, ["another", "text"]), (3, near)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(rows, 5, 80).collect())
+    assert found == [(1, 500, 1)] * 2 + [(2, 500, 2)] * 2 + [(3, 1, 3)] + [(3, 500, 1)] * 2
+
+
 def test_embedding_links_equal_brute_force_over_several_shards(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(12, 16))
