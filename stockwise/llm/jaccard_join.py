@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.components import components
-from stockwise.llm.text_arrays import (code_points, lower_ascii, map_texts, mix, per_text, span_hashes, words)
+from stockwise.llm.text_arrays import (code_points, lower_ascii, map_texts, mix, per_text, ragged_take, span_hashes,
+                                       words)
 from stockwise.session import materialise, work_dir
 
 #: 64-bit words of a set's parity sketch.
@@ -105,9 +106,10 @@ class Overlap:
         """A number for each fragment of each set, and the set it belongs to.
 
         Sets of similar size are cut alike.  A set that may link with larger
-        ones of the next size class is cut their way too.  Fragments without
-        n-grams only count for sets with more of them than ``spare``, for any
-        linked pair agrees on more than ``spare`` fragments.
+        ones of the next size class is cut their way too.  Any linked pair
+        agrees on more than ``spare`` fragments.  Where these may all be
+        without n-grams, the first n-grams of a set have numbers too, one more
+        than may differ: the first that a linked pair has in common is there.
         """
         size = np.diff(bounds)
         lows = [1]
@@ -123,7 +125,7 @@ class Overlap:
                 used &= size * self.parts >= lows[np.minimum(level, len(lows) - 1)] * self.wanted
             most = self.differences(2 * (lows[np.minimum(level + 1, len(lows) - 1)] - 1))
             used &= most > 0  # without room for differences only equal sets link
-            spare = most // 20
+            spare = most // 5  # enough that few sets have more fragments without n-grams
             cuts = most + spare + 1
             owner = np.repeat(np.arange(len(size)), np.where(used, size, 0))
             if not len(owner):
@@ -134,10 +136,9 @@ class Overlap:
             sums = np.add.reduceat(mix(mine), first)
             whose, which = owner[first], fragment[first]
             empty = cuts - np.bincount(whose, minlength=len(size))
-            for i in np.flatnonzero(used & (empty > spare)).tolist():
-                absent = np.setdiff1d(np.arange(cuts[i]), which[whose == i])
-                sums = np.append(sums, np.zeros(len(absent), np.uint64))
-                whose, which = np.append(whose, np.full(len(absent), i)), np.append(which, absent)
+            ahead = np.where(used & (empty > spare), np.minimum(size, most + 1), 0)
+            sums = np.append(sums, mix(grams[ragged_take(bounds[:-1], ahead)]))
+            whose, which = np.append(whose, np.repeat(np.arange(len(size)), ahead)), np.append(which, np.repeat(cuts, ahead))
             found.append(mix(sums + mix((level[whose] * 1_000_003 + which).astype(np.uint64))).astype(np.int64))
             owners.append(whose)
         if not found:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from stockwise.llm.embedding_links import near_embeddings
-from stockwise.llm.jaccard_join import near_duplicates
+from stockwise.llm.jaccard_join import Overlap, near_duplicates
 from stockwise.llm.mixing import mix_sources
 
 
@@ -58,6 +58,25 @@ def test_repeated_rows_do_not_link_what_is_too_far_apart(spark):
     assert found == [(1, 500, 1)] * 2 + [(2, 500, 2)] * 2 + [(3, 1, 3)] + [(3, 500, 1)] * 2
 
 
+@pytest.mark.parametrize("wanted", [80, 90])
+def test_sets_meet_where_they_may_link_and_unrelated_ones_do_not(wanted):
+    random = np.random.default_rng(5)
+    rule, sets = Overlap(5, wanted, 100), []
+    for size in random.integers(10, 60, 1500):
+        one = random.integers(0, 2**64, size, dtype=np.uint64)
+        gone = random.integers(0, 1 + size * (100 - wanted) // 100)
+        sets += [np.sort(one), np.sort(one[gone:])]
+    keys, owner = rule.signatures(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets]))))
+    own = [set() for _ in sets]
+    for k, i in zip(keys.tolist(), owner.tolist()):
+        own[i].add(k)
+    assert all(own[i] & own[i + 1] for i in range(0, len(sets), 2) if len(sets[i]) > len(sets[i + 1]))
+    met = {}
+    for k, i in zip(keys.tolist(), owner.tolist()):
+        met.setdefault(k, set()).add(i // 2)
+    assert max(map(len, met.values())) == 1
+
+
 def test_embedding_links_equal_brute_force_over_several_shards(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(12, 16))
