@@ -113,7 +113,8 @@ def _in_order(docs: DataFrame, id_col: str, text: str, stretches: int) -> DataFr
     the first document.  Only the bounds, a set number, reach the driver.
     """
     ids = docs.select(id_col)
-    cuts = sorted(set(ids.approxQuantile(id_col, [i / stretches for i in range(1, stretches)], 0.25 / stretches)))
+    shares = [i / stretches for i in range(1, stretches)]
+    cuts = sorted(set(ids.approxQuantile(id_col, shares, 0.25 / stretches))) if shares else []
     stretch = F.size(F.filter(F.array(*[F.lit(int(c)) for c in cuts]).cast("array<bigint>"),
                               lambda c: c <= F.col(id_col))) if cuts else F.lit(0)
     firsts = sorted(tuple(r) for r in ids.groupBy(stretch.alias("s")).agg(F.min(id_col)).collect())
