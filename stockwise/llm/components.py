@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.session import materialise
+from stockwise.session import materialise, work_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table beside the session's checkpoints and read back.
+
+    Like a checkpoint, but columns are compressed, which counts where a table
+    has many rows for each document, and the plan keeps nothing of what was
+    known about ``df``, which in loops would double from turn to turn.
+    """
+    path = f"{work_dir(df.sparkSession)}/sets-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,3 +44,17 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.drop("changed")
         if moved.where("changed").isEmpty():
             return labels
+
+
+def connect(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after more links (a, b) between its nodes; components keep their smallest node.
+
+    Only components that a link joins to another take part, so the work grows
+    with the new links, not with the nodes already connected.
+    """
+    first = groups.select(F.col("node").alias("a"), F.col("component").alias("x"))
+    second = groups.select(F.col("node").alias("b"), F.col("component").alias("y"))
+    between = links.join(first, "a").join(second, "b").where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    merged = components(between).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return stored(groups.join(merged, "component", "left")
+                  .select("node", F.coalesce("joined", "component").alias("component")))

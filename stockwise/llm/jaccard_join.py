@@ -9,7 +9,6 @@ compare.  Their overlap is counted fragment by fragment and summed per pair.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.llm.components import components
+from stockwise.llm.components import connect, stored
 from stockwise.llm.text_arrays import (code_points, lower_ascii, map_texts, mix, per_text, ragged_take, span_hashes,
                                        words)
-from stockwise.session import materialise, work_dir
+from stockwise.session import materialise
 
 #: 64-bit words of a set's parity sketch.
 SKETCH = 16
 #: Coarse fragments over which the overlap of a pair is counted.
 PARTS = 4
+#: Pairs left for each member of a shared fragment at which comparing all of them takes less than another turn.
+FEW = 4
 
 
 def ngram_sets(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,23 +147,12 @@ class Overlap:
         return np.concatenate(found), np.concatenate(owners)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a table beside the session's checkpoints and read back.
-
-    Like a checkpoint, but columns are compressed, which counts where a table
-    has many rows for each document.
-    """
-    path = f"{work_dir(df.sparkSession)}/sets-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _compare(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
-    """The pairs (a, b) that sizes and parity sketches do not rule out."""
+    """The rows of ``pairs`` (a, b and others) that sizes and parity sketches do not rule out."""
     sides = [sets.select(F.col("digest").alias(c), F.col("size").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch"))
              for c in "ab"]
     return (pairs.join(sides[0], "a").join(sides[1], "b").where(_possible(rule))
-            .select("a", "b", "a_size", "b_size", _apart().alias("apart")))
+            .select(*pairs.columns, "a_size", "b_size", _apart().alias("apart")))
 
 
 def _apart() -> Column:
@@ -206,10 +196,10 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, t
         own = np.repeat(set_digests(grams, bounds), PARTS) == digest  # not another text under the same id
         return pa.RecordBatch.from_arrays(
             [pa.array(digest), pa.array(np.tile(np.arange(PARTS, dtype=np.int32), len(texts))),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((grams >> np.uint64(30)).astype(np.uint32).view(np.int32)))],
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))],
             names=["digest", "part", "grams"]).filter(pa.array(own))
 
-    parts = map_texts(docs.join(wanted, "unit").select("digest", text), cut, "digest bigint, part int, grams array<int>", text)
+    parts = map_texts(docs.join(wanted, "unit").select("digest", text), cut, "digest bigint, part int, grams array<bigint>", text)
     parts = materialise(parts.dropDuplicates(["digest", "part"]) if repeats else parts)
     left = parts.select(F.col("digest").alias("a"), "part", F.col("grams").alias("a_grams"))
     right = parts.select(F.col("digest").alias("b"), "part", F.col("grams").alias("b_grams"))
@@ -221,6 +211,24 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, t
             .select("a", "b"))
 
 
+def _unconnected(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """The members of fragments whose members are not all connected, with their component.
+
+    Adds what holds for the fragment: its number of members ``n``, its
+    ``largest`` component with ``most`` of them, and one of these to ``meet``,
+    another one each turn.
+    """
+    placed = stored(members.select("fragment", "digest").join(groups.withColumnRenamed("node", "digest"), "digest"))
+    order = F.xxhash64("digest", F.lit(turn))
+    parts = placed.groupBy("fragment", "component").agg(F.count("digest").alias("count"), F.min(F.struct(
+        order.alias("order"), "digest")).alias("first"))
+    top = F.max(F.struct("count", "first", "component")).alias("top")
+    split = parts.groupBy("fragment").agg(F.sum("count").alias("n"), top).where("n > top.count").select(
+        "fragment", "n", F.col("top.count").alias("most"), F.col("top.component").alias("largest"),
+        F.col("top.first.digest").alias("meet"))
+    return stored(placed.join(split, "fragment"))
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: int = 100, id_col: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per document: id, ``n_shingles`` (size of its set) and ``component_id``.
@@ -231,10 +239,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     Documents without words, null texts included, link with nothing.  Rows
     that repeat an id count as one document each, under the same id.
 
-    Equal sets are one node.  A node is first compared with one other, the
-    closest of those that come first in the fragments it shares; only nodes
-    that share a fragment and are still unconnected afterwards are compared
-    with each other, all of them.
+    Equal sets are one node.  In turns, nodes are compared with one member of
+    the largest component of each fragment they share, until few pairs are left
+    or a turn adds hardly a link.  So a large group of near copies is connected by
+    about as many comparisons as it has members; only nodes that share a
+    fragment and are still unconnected afterwards are compared with each other,
+    all of them.
     """
     rule = Overlap(length, wanted, parts)
     docs = docs.select(F.col(id_col).cast("bigint").alias("unit"), text)
@@ -269,28 +279,42 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     fragments = map_texts(docs, signed, "fragment bigint, digest bigint", text).repartition("fragment")
     shared = (fragments.groupBy("fragment").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
               .where("low < high"))
-    members = stored(fragments.join(shared, "fragment").select("fragment", "digest", "low"))
-    # Each set first meets the closest of those that come first in a fragment of its own.
-    pairs = members.where("digest != low").select(F.col("low").alias("a"), F.col("digest").alias("b")).distinct()
-    closest = F.min_by(F.struct("a", "a_size", "b_size"), F.struct("apart", "a")).alias("best")
-    pairs = materialise(_compare(pairs, sets, rule).groupBy("b").agg(closest).select("b", "best.*"))
-    links = materialise(_verify(pairs, docs, sets, rule, text, repeats))
-    groups = components(links)
-
-    # Fragments whose members are not all connected yet: compare those of different components.
-    placed = (members.join(groups.withColumnRenamed("node", "digest"), "digest", "left")
-              .select("fragment", "digest", F.coalesce("component", "digest").alias("component")).distinct())
-    placed = stored(placed)
-    split = placed.groupBy("fragment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = placed.join(split.select("fragment"), "fragment").join(sets.drop("unit", "fine"), "digest")
-    sides = [rest.select("fragment", *[F.col(c).alias(n) for c, n in (
+    members = stored(fragments.join(shared.select("fragment"), "fragment").distinct())
+    groups = materialise(members.select(F.col("digest").alias("node"), F.col("digest").alias("component")).distinct())
+
+    def counted(pairs: DataFrame) -> DataFrame:
+        return materialise(_verify(pairs, docs, sets, rule, text, repeats))
+
+    tried, found = docs.sparkSession.createDataFrame([], "a bigint, b bigint"), []
+    while True:
+        members = _unconnected(members, groups, len(found))
+        rows, left = members.agg(F.count("digest"), F.sum(F.when(F.col("component") != F.col("largest"), F.col("n")))).first()
+        if (left or 0) <= FEW * rows or found and found[-1] * 100 <= max(found):
+            break
+        offers = (members.where("component != largest")
+                  .select(F.least("digest", "meet").alias("a"), F.greatest("digest", "meet").alias("b"),
+                          F.col("digest").alias("own")).distinct().join(tried, ["a", "b"], "left_anti"))
+        pairs = _compare(offers, sets, rule)
+        if not found:  # most sets have only one other to link with
+            pairs = pairs.groupBy("own").agg(F.min_by(F.struct("a", "b", "a_size", "b_size"), F.struct("apart", "a", "b"))
+                                             .alias("best")).select("best.*")
+        pairs = materialise(pairs.select("a", "b", "a_size", "b_size").distinct())
+        links = counted(pairs)
+        groups, tried = connect(groups, links), tried.union(pairs.select("a", "b"))
+        found.append(links.count())
+
+    # What is still apart is compared pair by pair.  One of a pair is outside its fragment's largest component.
+    rest = members.join(sets.drop("unit", "fine"), "digest")
+    sides = [rest.select("fragment", "largest", *[F.col(c).alias(n) for c, n in (
         ("digest", x), ("component", f"{x}_component"), ("size", f"{x}_size"), ("sketch", f"{x}_sketch"))]) for x in "ab"]
-    more = (sides[0].join(sides[1], "fragment")
-            .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _possible(rule))
-            .select("a", "b", "a_size", "b_size").distinct())
-    more = materialise(more.join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
+    swap = F.col("a") > F.col("b")
+    more = (sides[0].where("a_component != largest").drop("largest").join(sides[1].drop("largest"), "fragment")
+            .where((F.col("a_component") != F.col("b_component")) & _possible(rule))
+            .select(*[F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in (
+                ("a", "b"), ("b", "a"), ("a_size", "b_size"), ("b_size", "a_size"))]).distinct())
+    more = materialise(more.join(tried, ["a", "b"], "left_anti"))
     if not more.isEmpty():
-        groups = components(links.union(_verify(more, docs, sets, rule, text, repeats)))
+        groups = connect(groups, counted(more))
 
     labelled = described.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select(
         "unit", "size", F.when(F.col("size") > 0, F.coalesce("component", "digest")).alias("group"))
