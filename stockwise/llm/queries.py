@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm import (bpe_codec, embedding_links, fingerprints, jaccard_join, language_id, mixing, quality,
-                           surrogates, token_counts, toxicity)
+                           surrogates, token_counts, token_files, toxicity)
+from stockwise.session import work_dir
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 BPE_MODEL = "byte_bpe_50k.json"
+WORD_MODEL = "word_bpe_49k.json"
 #: Keys the surrogates of these jobs; set SURROGATE_KEY to a secret of your own for texts that are published.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
 
@@ -87,3 +90,10 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a training mix of one and a half times the corpus takes."""
     mixed = mixing.mix_sources(read(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token files of all documents, written and read back: where each document's ids begin, their number and checksum."""
+    path = f"{work_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(read(spark, root, "documents"), tokenizer_path(WORD_MODEL), path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
