@@ -39,7 +39,10 @@ def run_capacity(cells: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def lane_fill(cells: DataFrame, ogrid: DataFrame) -> DataFrame:
-    """Per run and variant with plan cells: output, orders over the horizon, and their ratio."""
+    """Per run and variant with plan cells: output, orders over the horizon, and their ratio.
+
+    ``cells`` may be plan cells or their totals by variant.
+    """
     made = cells.groupBy(*RUN, *VARIANT).agg(F.sum("qty").alias("qty"))
     demand = ogrid.groupBy(*VARIANT).agg(F.sum("demand").alias("demand"))
     j = made.join(demand, list(VARIANT), "left")
@@ -99,17 +102,20 @@ def pareto_compare(ranked: DataFrame) -> DataFrame:
             .select(*RUN, "service", "revenue", (F.col("pareto_class") == 2).alias("chosen")))
 
 
-def allocation_split(cells: DataFrame, ogrid: DataFrame, capacity: DataFrame,
+def allocation_split(cells: DataFrame, variants: DataFrame, ogrid: DataFrame, capacity: DataFrame,
                      ranked: DataFrame, horizon: Horizon) -> DataFrame:
-    """Per week of each scenario's chosen plan: output by affiliate type, orders and capacity."""
+    """Per week of each scenario's chosen plan: output by affiliate type, orders and capacity.
+
+    ``cells`` may be totals by site, week and type; ``variants`` holds those
+    with plan cells per run.
+    """
     chosen_runs = ranked.where(F.col("optimal") == 1).select(*RUN)
     # One chosen plan per scenario: small, so adaptive execution broadcasts it.
     chosen = cells.join(chosen_runs, list(RUN), "left_semi")
     made = chosen.groupBy(*RUN, "period").agg(
         F.sum(F.when(F.col("affiliate_type") == 0, F.col("qty"))).alias("_t0"),
         F.sum(F.when(F.col("affiliate_type") == 1, F.col("qty"))).alias("_t1"))
-    variants = chosen.select(*RUN, *VARIANT).distinct()
-    demand = (variants.join(ogrid, list(VARIANT))
+    demand = (variants.join(chosen_runs, list(RUN), "left_semi").select(*RUN, *VARIANT).join(ogrid, list(VARIANT))
               .groupBy(*RUN, "period").agg(F.sum("demand").alias("_demand")))
     cap = run_capacity(chosen, capacity)
     grid = with_horizon(chosen_runs, horizon)
@@ -146,19 +152,16 @@ def fill_rate_trajectory(cells: DataFrame, stock_values: DataFrame, ogrid: DataF
     ``stock_values`` holds the s values (scenario, iteration, customer_id,
     product_id, value); ``prices`` the unit prices per (customer, type,
     product); ``directory`` (customer_id, country); ``labels`` the product
-    labels.  max_fill is the highest fill over all rows.
+    labels.  Orders and prices are those of all the variant's types, planned in
+    the run or not.  max_fill is the highest fill over all rows.
     """
     later = cells.where(F.col("iteration") > 1)
     made = later.groupBy(*RUN, *PAIR).agg(F.sum("qty").alias("_qty"))
-    variants = later.select(*RUN, *VARIANT).distinct()
-    demand = (variants.join(ogrid.groupBy(*VARIANT).agg(F.sum("demand").alias("_d")), list(VARIANT))
-              .groupBy(*RUN, *PAIR).agg(F.sum("_d").alias("_demand")))
-    price = (variants.select(*RUN, "customer_id", "affiliate_type", "product_id").distinct()
-             .join(prices, ["customer_id", "affiliate_type", "product_id"], "left")
-             .groupBy(*RUN, *PAIR).agg(F.avg("price").alias("price")))
+    demand = ogrid.groupBy(*PAIR).agg(F.sum("demand").alias("_demand"))
+    price = prices.groupBy(*PAIR).agg(F.avg("price").alias("price"))
     service = stock_values.groupBy(*RUN, *PAIR).agg(F.avg("value").alias("_service"))
     country = directory.groupBy("customer_id").agg(F.min("country").alias("country"))
-    out = (made.join(demand, [*RUN, *PAIR], "left").join(price, [*RUN, *PAIR], "left")
+    out = (made.join(demand, list(PAIR), "left").join(price, list(PAIR), "left")
            .join(service, [*RUN, *PAIR], "left")
            .join(country, "customer_id", "left")
            .join(labels.select("product_id", "label"), "product_id", "left"))
@@ -282,3 +285,21 @@ def fill_rate_distribution(front_fill: DataFrame, ranked: DataFrame) -> DataFram
         "scenario", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+
+
+def fill_by_customer(by_variant: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Box statistics of each customer's fill rates along every scenario's trade-off curve.
+
+    ``by_variant`` holds output and orders per run and variant.  A customer has
+    one fill rate for each undominated plan and product with orders;
+    ``chosen_median`` is the median over those of the chosen plan.
+    """
+    front = ranked.where(F.col("pareto_class").isin(0, 2)).select(*RUN, "optimal")
+    totals = (by_variant.groupBy(*RUN, *PAIR).agg(F.sum("qty").alias("qty"), F.sum("demand").alias("demand"))
+              .where(F.col("demand") != 0).join(front, list(RUN)))
+    fill = totals.withColumn("fill", F.col("qty") / F.col("demand").cast("double"))
+    key = ["scenario", "customer_id"]
+    chosen = box_statistics(fill.where(F.col("optimal") == 1), key, "fill").select(*key, F.col("median").alias("chosen_median"))
+    return (box_statistics(fill, key, "fill").join(chosen, key, "left")
+            .select(*key, "n", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
+                    "whisker_low", "whisker_high", "outliers", "chosen_median"))

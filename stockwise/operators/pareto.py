@@ -157,3 +157,33 @@ def epsilon_select(thresholds: DataFrame, candidates: DataFrame, slack: float =
         (-F.col("_choice.neg_iteration")).cast("int").alias("candidate"),
         F.col("_choice.service").cast("double").alias("service"),
         F.col("_choice.objective").cast("double").alias("objective"))
+
+
+def sweep_winners(candidates: DataFrame, step: float = 0.5, floor: float = 0.85, slack: float = 1e-9) -> DataFrame:
+    """The plans that a threshold sweep chooses, each with the iterations that it wins.
+
+    Iteration 1 is the plan with the best service L; iteration n >= 2 is the
+    best objective among plans with service >= L - step * (n - 2), while that
+    threshold stays above ceil(floor * L).  Ties go to higher service, then the
+    lowest candidate.  The winner changes only where another plan comes within
+    reach, so a scenario has at most one row per candidate, however many
+    thresholds it has.  ``candidates`` has scenario, candidate, service and
+    objective (exact decimals).  Returns scenario, candidate, iteration (the
+    first one won) and last_iteration.
+    """
+    service, step_d = F.col("service").cast("decimal(28,9)"), F.lit(str(step)).cast("decimal(10,4)")
+    order = Window.partitionBy("scenario").orderBy(F.col("service").desc(), F.col("objective").desc(), "candidate")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best = F.struct("objective", "service", (-F.col("candidate")).alias("neg_candidate"))
+    rows = (candidates.withColumn("_L", F.first(service).over(so_far))
+            .withColumn("_won", F.max(best).over(so_far)))
+    reach = F.greatest(F.lit(0), F.ceil((F.col("_L") - F.lit(str(slack)).cast("decimal(12,10)") - service) / step_d))
+    lowest = F.ceil(F.col("_L") * F.lit(str(floor)).cast("decimal(10,4)"))
+    rows = (rows.withColumn("_from", reach.cast("bigint"))
+            .withColumn("_end", F.ceil((F.col("_L") - lowest) / step_d).cast("bigint"))
+            .withColumn("_to", F.least("_end", F.coalesce(F.lead("_from").over(order), F.col("_end"))) - 1)
+            .withColumn("_first", F.row_number().over(order) == 1))
+    won = rows.where(F.col("_first") | (F.col("_from") <= F.col("_to")))
+    return (won.groupBy("scenario", (-F.col("_won.neg_candidate")).cast("int").alias("candidate"))
+            .agg(F.min(F.when(F.col("_first"), 1).otherwise(F.col("_from") + 2)).cast("int").alias("iteration"),
+                 F.max(F.greatest(F.col("_to") + 2, F.lit(1))).cast("bigint").alias("last_iteration")))

@@ -60,7 +60,8 @@ def customer_map_points(customers: DataFrame, forecast: DataFrame, places: DataF
     """Stock-holding affiliates with coordinates and yearly demand, plus the bounding box.
 
     ``places`` (country, latitude, longitude) supplies coordinates; without
-    it they are NULL.  With it, affiliates lacking any field are left out.
+    it they are NULL.  With it, affiliates without a country, region or
+    coordinates are left out; those without demand stay, with NULL.
     """
     stock = (one_row_per_customer(customers.where(F.col("affiliate_type") == 1))
              .select("customer_id", "country", "region"))
@@ -70,7 +71,8 @@ def customer_map_points(customers: DataFrame, forecast: DataFrame, places: DataF
     if places is not None:
         # One row per country: bounded by the number of countries.
         points = (points.join(places.select("country", "latitude", "longitude"),
-                              "country", "left").dropna())
+                              "country", "left")
+                  .dropna(subset=["country", "region", "latitude", "longitude"]))
     else:
         points = (points.withColumn("latitude", F.lit(None).cast("double"))
                   .withColumn("longitude", F.lit(None).cast("double")))

@@ -11,7 +11,7 @@ A run is one plan: (scenario, iteration).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.columns import PRICE_DECIMAL, VALUE_DECIMAL
@@ -20,6 +20,7 @@ from stockwise.settings import Horizon
 
 RUN = ("scenario", "iteration")
 CELL = ("site", "customer_id", "affiliate_type", "product_id", "period")
+VARIANT = CELL[:-1]
 CELL_VARS = ("x", "y")
 STOCK_VARS = ("v", "q", "s", "sl", "z")
 INDEX_COLUMNS = ("site", "customer_id", "affiliate_type", "product_id", "period")
@@ -178,23 +179,45 @@ def plan_cells(long: DataFrame, horizon: Horizon) -> DataFrame:
             .select(*RUN, *CELL, F.round("value").cast("bigint").alias("qty")))
 
 
+def opening_stock_column(horizon: Horizon) -> Column:
+    """Opening stock in the horizon's first week, 0 in later ones."""
+    return (F.when(F.col("period") == horizon.start, F.col("opening_stock")).otherwise(F.lit(0))
+            .cast("bigint").alias("opening_stock"))
+
+
+def output_by_variant(cells: DataFrame, ogrid: DataFrame) -> DataFrame:
+    """Per run and variant with plan cells: output and orders over the horizon.
+
+    With ``output_by_site`` this is what comparisons of plans need.  Both are
+    grouped by fine keys, so that no run or scenario gathers its cells in one
+    task, and are far smaller than the cells.
+    """
+    demand = ogrid.groupBy(*VARIANT).agg(F.sum("demand").cast("bigint").alias("demand"))
+    return cells.groupBy(*RUN, *VARIANT).agg(F.sum("qty").alias("qty")).join(demand, list(VARIANT), "left")
+
+
+def output_by_site(cells: DataFrame) -> DataFrame:
+    """Per run, site, week and affiliate type: output."""
+    return cells.groupBy(*RUN, "site", "period", "affiliate_type").agg(F.sum("qty").alias("qty"))
+
+
 def scenario_enrich(wide: DataFrame, stock: DataFrame, fgrid: DataFrame, ogrid: DataFrame,
                     horizon: Horizon, scenario: str | None = None) -> DataFrame:
-    """Plan cells with opening stock (first week only), safety stock, forecast and orders.
+    """Plan cells with opening stock, safety stock, forecast and orders.
 
-    Stock columns are NULL for customer-product pairs that hold no stock;
-    demand is 0 where no order exists.  ``scenario`` overrides the tag.
+    Opening stock counts in the first week and is 0 in every later one.  For
+    customer-product pairs that hold no stock it is NULL in the first week, and
+    safety stock and forecast are NULL throughout; demand is 0 where no order
+    exists.  ``scenario`` overrides the tag.
     """
-    has_stock = F.col("_stock").isNotNull()
-    out = (wide.join(stock.withColumn("_stock", F.lit(True)), ["customer_id", "product_id"], "left")
+    out = (wide.join(stock, ["customer_id", "product_id"], "left")
            .join(fgrid, ["customer_id", "product_id", "period"], "left")
            .join(ogrid, list(CELL), "left"))
     if scenario is not None:
         out = out.withColumn("scenario", F.lit(scenario))
     return out.select(
         *RUN, *CELL, "qty",
-        F.when(has_stock, F.when(F.col("period") == horizon.start, F.col("opening_stock"))
-               .otherwise(F.lit(0))).cast("bigint").alias("opening_stock"),
+        opening_stock_column(horizon),
         F.col("safety_stock"),
         F.col("forecast").cast("bigint").alias("forecast"),
         F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand"))

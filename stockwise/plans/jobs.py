@@ -7,6 +7,7 @@ checkpoint folder), so reruns on the same inputs find their earlier output.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,13 @@ from stockwise.operators import kpis as kp
 from stockwise.operators import parameters as pm
 from stockwise.operators import pareto as pa
 from stockwise.operators import profile as pr
+from stockwise.operators import review as rv
 from stockwise.operators import solutions as sol
 from stockwise.operators import validate as va
 from stockwise.session import materialise, store_root
 from stockwise.settings import DEFAULT_SETTINGS, PLAN_HORIZON, Horizon, PlanSettings
 from stockwise.sources import store as st
-from stockwise.sources.tables import PLANNING_TABLES, read_table, scan_inputs
+from stockwise.sources.tables import PLANNING_TABLES, SCHEMAS, read_csv, read_table, scan_inputs
 
 RUN = ("scenario", "iteration")
 RESULT_COLUMNS = ("scenario", "iteration", "s_total", "backlog_total", "service", "revenue",
@@ -35,11 +37,6 @@ RESULT_SCHEMA = ("scenario string, iteration int, s_total decimal(38,9), backlog
                  "service decimal(38,9), revenue decimal(38,9), distance double, pareto_class int, optimal int")
 
 
-def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    return materialise(df)
-
-
 # ------------------------------------------------------------------ forecasts
 
 def score_forecasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -96,20 +93,45 @@ def prepare_parameters(spark: SparkSession, root: str, horizon: Horizon = PLAN_H
     and length, so another horizon never reuses it; a rerun for the same
     horizon replaces it.  Returns (table_name, rows) of the stored tables.
     """
-    inputs = scan_inputs(spark, root, PLANNING_TABLES)
+    paths = store_parameters(spark, scan_inputs(spark, root, PLANNING_TABLES), _planning_state(spark, root),
+                             out or store_root(spark, "parameters", root), horizon)
+    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name, p in paths.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _planning_state(spark: SparkSession, root: str) -> dict[str, str]:
+    return st.input_state(spark, {t: f"{root.rstrip('/')}/{t}.parquet" for t in PLANNING_TABLES})
+
+
+def store_parameters(spark: SparkSession, inputs: dict[str, DataFrame], state: dict[str, str], base: str,
+                     horizon: Horizon = PLAN_HORIZON, only: set[str] | None = None) -> dict[str, str]:
+    """Store the parameter tables (all, or ``only`` some) and then the ``state`` of the inputs behind them."""
+    _require_lookups(inputs)
+    tables = {t: df for t, df in build_parameters(inputs, horizon).items() if only is None or t in only}
+    paths = st.save_parameters(tables, base, horizon.start, horizon.weeks)
+    (spark.createDataFrame(list(state.items()), "table_name string, state string").coalesce(1)
+     .write.mode("overwrite").parquet(_parameter_path(base, horizon, "inputs")))
+    return paths
+
+
+def _require_lookups(inputs: dict[str, DataFrame]) -> None:
     gaps = missing_lookups(inputs).limit(5).collect()
     if gaps:
         listed = ", ".join(f"{r['customer_id']}/{r['product_id']} ({r['missing']})" for r in gaps)
         raise ValueError(f"variants without a required lookup row: {listed}")
-    tables = build_parameters(inputs, horizon)
-    base = out or store_root(spark, "parameters", root)
-    paths = st.save_parameters(tables, base, horizon.start, horizon.weeks)
-    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows") for name, p in paths.items()]
-    out_df = counts[0]
-    for c in counts[1:]:
-        out_df = out_df.unionByName(c)
-    return out_df
+
+
+def _parameter_path(base: str, horizon: Horizon, table: str) -> str:
+    return f"{base.rstrip('/')}/start={horizon.start}/weeks={horizon.weeks}/{table}"
+
+
+def _stored_state(spark: SparkSession, base: str, horizon: Horizon) -> dict[str, str] | None:
+    """The state of the inputs from which all parameter tables of a horizon were stored, None if they were not."""
+    path = _parameter_path(base, horizon, "inputs")
+    if not st.path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return dict(tuple(r) for r in spark.read.parquet(path).select("table_name", "state").collect())
 
 
 #: Measures of each stored parameter table; its other columns are keys.
@@ -123,28 +145,100 @@ MEASURES = {
 }
 
 
+KEYS = {"site": "string", "customer_id": "string", "affiliate_type": "int", "product_id": "string", "period": "int"}
+
+
+def _measured(tables: dict[str, DataFrame]) -> DataFrame:
+    """Parameter tables as one, a row per key and measure."""
+    frames = []
+    for table, measures in MEASURES.items():
+        df = tables[table]
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        frames.append(df.select(
+            F.lit(table).alias("table_name"),
+            *[(F.col(k) if k in df.columns else F.lit(None)).cast(kind).alias(k) for k, kind in KEYS.items()],
+            F.inline(values)))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def load_parameters(spark: SparkSession, root: str, horizon: Horizon = PLAN_HORIZON,
                     out: str | None = None) -> DataFrame:
     """Stored parameter tables of one horizon, one row per key and measure.
 
     Reads what ``prepare_parameters`` stored; only a horizon without stored
-    tables is prepared first.  Tables of other horizons are never read.
+    tables is prepared first.  Tables of other horizons are never read.  If the
+    inputs were delivered anew since, a warning says so; ``refresh_parameters``
+    brings the tables up to date.
     """
     base = out or store_root(spark, "parameters", root)
-    paths = {t: f"{base.rstrip('/')}/start={horizon.start}/weeks={horizon.weeks}/{t}" for t in MEASURES}
-    if not all(st.path_exists(spark, f"{p}/_SUCCESS") for p in paths.values()):
+    state = _stored_state(spark, base, horizon)
+    if state is None:
         prepare_parameters(spark, root, horizon, base)
-    keys = {"site": "string", "customer_id": "string", "affiliate_type": "int", "product_id": "string", "period": "int"}
-    frames = []
-    for table, path in paths.items():
-        stored = spark.read.parquet(path)
-        measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                             for m in MEASURES[table]])
-        frames.append(stored.select(
-            F.lit(table).alias("table_name"),
-            *[(F.col(k) if k in stored.columns else F.lit(None)).cast(kind).alias(k) for k, kind in keys.items()],
-            F.inline(measures)))
-    return reduce(DataFrame.unionByName, frames)
+    elif state != _planning_state(spark, root):
+        warnings.warn(f"the inputs in {root} changed since these parameters were stored", stacklevel=2)
+    return _measured({t: spark.read.parquet(_parameter_path(base, horizon, t)) for t in MEASURES})
+
+
+def refresh_parameters(spark: SparkSession, root: str, horizon: Horizon = PLAN_HORIZON,
+                       out: str | None = None) -> DataFrame:
+    """Bring stored parameters up to date with newly delivered inputs and list every value that changed.
+
+    Returns a row per key and measure with its ``old_value`` and ``new_value``,
+    NULL where a side has no such row.  Inputs whose files are the same as when
+    the tables were stored are not read at all.  Only tables that changed are
+    replaced, after the comparison; where a required lookup is missing, the job
+    fails and the store stays as it was.  Stored scenarios are not touched.
+    """
+    base = out or store_root(spark, "parameters", root)
+    before, state = _stored_state(spark, base, horizon), _planning_state(spark, root)
+    schema = ", ".join(f"{c} {kind}" for c, kind in ({"table_name": "string"} | KEYS | {
+        "measure": "string", "old_value": "double", "new_value": "double"}).items())
+    if before == state:
+        return spark.createDataFrame([], schema)
+    inputs = scan_inputs(spark, root, PLANNING_TABLES)
+    _require_lookups(inputs)
+    sides = [_measured(build_parameters(inputs, horizon)).withColumn("new", F.lit(True))]
+    if before is not None:
+        sides.append(_measured({t: spark.read.parquet(_parameter_path(base, horizon, t)) for t in MEASURES})
+                     .withColumn("new", F.lit(False)))
+    # Keys are unique on each side, so grouping both together pairs them, null keys included.
+    changes = materialise(reduce(DataFrame.unionByName, sides).groupBy("table_name", *KEYS, "measure").agg(
+        F.max(F.when(~F.col("new"), F.col("value"))).alias("old_value"),
+        F.max(F.when(F.col("new"), F.col("value"))).alias("new_value"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+    only = None
+    if before is not None:
+        only = {r[0] for r in changes.select("table_name").distinct().collect()}
+        if before.get("product_variants") != state["product_variants"]:
+            only |= {"supply_lanes", "index_sets"} | set(MEASURES)  # rows may come or go without a value
+    store_parameters(spark, inputs, state, base, horizon, only)
+    return changes
+
+
+def import_csv_inputs(spark: SparkSession, deliveries: dict[str, str], out: str) -> dict[str, DataFrame]:
+    """Turn tables delivered as CSV files into the typed tables that the other jobs read.
+
+    ``deliveries`` gives the files or folder of each table, which is written to
+    ``<out>/<table>.parquet``; ``out`` then serves as input folder.  A table
+    that is there already is an error, as is a missing column.  Nothing is
+    written before all headers are checked.  Returns the imported tables.
+    """
+    tables = {name: read_csv(spark, path, SCHEMAS[name]) for name, path in deliveries.items()}
+    for name, df in tables.items():
+        df.write.parquet(f"{out.rstrip('/')}/{name}.parquet")
+    return scan_inputs(spark, out, tuple(tables))
+
+
+def audit_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Set aside the input rows that a planning run would fail on, ignore or overrule, with the reason.
+
+    Writes the rows to a quarantine table, ``out``, replacing any earlier one;
+    the inputs stay unchanged.  Returns their number per table, reason and key.
+    """
+    path = out or store_root(spark, "quarantine", root)
+    rv.unusable_rows(scan_inputs(spark, root, PLANNING_TABLES)).write.mode("overwrite").parquet(path)
+    return (spark.read.parquet(path).groupBy("table_name", "reason", *rv.KEYS)
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 # ------------------------------------------------------------ stored plans
@@ -154,24 +248,34 @@ def import_solutions(spark: SparkSession, root: str, store: str | None = None,
     """Parse raw solver values, rank each scenario's iterations and store the scenario tables.
 
     Per scenario it stores ``variables`` (the wide plan table with stock,
-    forecast and orders beside each cell), ``capacity`` (site capacity per
+    forecast and orders beside each cell), ``by_variant`` and ``by_site`` (its
+    totals, from which plans are compared), ``capacity`` (site capacity per
     week) and ``results`` (Pareto class, distance and chosen plan per
-    iteration, with its mean fill rate and number of setups), results last.  A completely stored scenario is left
-    untouched; an incomplete one is written again.  The violation counts of
-    the plan checks are stored beside them as ``validation``.  Returns the
-    stored results of the scenarios in the input.
+    iteration, with its mean fill rate and number of setups), results last.  A
+    completely stored scenario is left untouched; an incomplete one is written
+    again.  The violation counts of the plan checks are stored beside them as
+    ``validation``.  Returns the stored results of the scenarios in the input.
     """
-    inputs = scan_inputs(spark, root, ("solver_values", *PLANNING_TABLES))
     base = store or store_root(spark, "scenarios", root)
+    stored = _imported(spark, base, _import_pending(spark, root, base, horizon), "results")
+    return spark.createDataFrame([], RESULT_SCHEMA) if stored is None else stored.select(*RESULT_COLUMNS)
+
+
+def _import_pending(spark: SparkSession, root: str, base: str, horizon: Horizon = PLAN_HORIZON) -> list[str]:
+    """Store the scenarios of the solver output that ``base`` lacks; the names of all of them."""
+    inputs = scan_inputs(spark, root, ("solver_values", *PLANNING_TABLES))
     found = [r[0] for r in inputs["solver_values"].select("scenario").distinct().collect()]
     pending = set(found) - set(st.stored_scenarios(spark, base))
     if pending:
         inputs["solver_values"] = inputs["solver_values"].where(F.col("scenario").isin(*pending))
         st.write_scenarios(spark, _imported_tables(inputs, horizon), base)
-    stored = st.read_scenarios(spark, base, "results")
-    if stored is None:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return stored.where(F.col("scenario").isin(*found)).select(*RESULT_COLUMNS)
+    return found
+
+
+def _imported(spark: SparkSession, base: str, names: list[str], table: str) -> DataFrame | None:
+    """One stored table of the given scenarios, None if nothing is stored."""
+    stored = st.read_scenarios(spark, base, table)
+    return None if stored is None else stored.where(F.col("scenario").isin(*names))
 
 
 def _imported_tables(inputs: dict[str, DataFrame], horizon: Horizon) -> dict[str, DataFrame]:
@@ -189,7 +293,8 @@ def _imported_tables(inputs: dict[str, DataFrame], horizon: Horizon) -> dict[str
     names = scenarios.agg(F.sort_array(F.collect_set("scenario"))).scalar()
     capacity = (params["site_capacity"].select(F.explode(names).alias("scenario"), "site", "period",
                                                "capacity"))
-    fill = kp.mean_fill(sol.select_variable(long, "x").withColumnRenamed("value", "qty"), params["order_grid"])
+    by_variant = materialise(sol.output_by_variant(wide, params["order_grid"]))
+    fill = kp.mean_fill(by_variant.drop("demand"), params["order_grid"])
     setups = sol.select_variable(long, "y").groupBy(*RUN).agg(F.sum("value").alias("setups"))
     results = (pa.rank_iterations(sol.run_totals(long, inputs["prices"]))
                .join(fill, list(RUN), "left").join(setups, list(RUN), "left"))
@@ -202,7 +307,8 @@ def _imported_tables(inputs: dict[str, DataFrame], horizon: Horizon) -> dict[str
         "plan_rules": va.check_plan_rules(wide, params["order_grid"], params["site_capacity"],
                                           params["forecast_grid"], horizon),
     }
-    return {"variables": variables, "capacity": capacity, "validation": va.validation_summary(scenarios, checks),
+    return {"variables": variables, "by_variant": by_variant, "by_site": sol.output_by_site(wide),
+            "capacity": capacity, "validation": va.validation_summary(scenarios, checks),
             "results": results}
 
 
@@ -234,9 +340,10 @@ def compare_scenarios(spark: SparkSession, root: str, stores: list[str] | None =
     lane fill rate and setups (fewer is better) to 0..1 across all scenarios.
     """
     if stores is None:
-        import_solutions(spark, root)
-        stores = [store_root(spark, "scenarios", root)]
-    results = st.read_scenarios(spark, stores, "results")
+        base = store_root(spark, "scenarios", root)
+        results = _imported(spark, base, _import_pending(spark, root, base), "results")
+    else:
+        results = st.read_scenarios(spark, stores, "results")
     if results is None:
         schema = ("scenario string, role string, iteration int, service_score double, "
                   "revenue_score double, fill_score double, setup_score double")
@@ -247,6 +354,25 @@ def compare_scenarios(spark: SparkSession, root: str, stores: list[str] | None =
                                kp.normalised_revenue(results), fill, kp.normalised_setup_cost(setups))
 
 
+def sensitivity_analysis(spark: SparkSession, root: str, stores: list[str] | None = None) -> DataFrame:
+    """How well each customer's orders are filled along every stored scenario's trade-off curve.
+
+    Reads the stored totals of each plan, never the solver output or plan
+    cells, and only of completely stored scenarios.  Without ``stores`` these
+    are the scenarios of ``root``'s solver output, stored first if need be.
+    """
+    if stores is None:
+        base = store_root(spark, "scenarios", root)
+        names = _import_pending(spark, root, base)
+        by_variant, results = (_imported(spark, base, names, t) for t in ("by_variant", "results"))
+    else:
+        by_variant, results = (st.read_scenarios(spark, stores, t) for t in ("by_variant", "results"))
+    if results is None:
+        return spark.createDataFrame([], "scenario string, customer_id string, n bigint, q1 double, median double, q3 double, "
+                                         "iqr double, whisker_low double, whisker_high double, outliers bigint, chosen_median double")
+    return kp.fill_by_customer(by_variant, results)
+
+
 # -------------------------------------------------------------- planning run
 
 def score_plans(plan: DataFrame, params: dict[str, DataFrame], horizon: Horizon,
@@ -283,94 +409,141 @@ def score_plans(plan: DataFrame, params: dict[str, DataFrame], horizon: Horizon,
 def plan_scenario(spark: SparkSession, root: str, scenario: str = "base", capacity_factor: float = 1.0,
                   store: str | None = None, horizon: Horizon = PLAN_HORIZON,
                   settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Plan one scenario end to end and store it.
-
-    Builds the parameter tables (capacity scaled by ``capacity_factor``),
-    generates one candidate plan per service share, scores every candidate,
-    sweeps service thresholds down from the best service plan (iteration 1),
-    picks the best penalised revenue per threshold, ranks the iterations on
-    the service/revenue front and stores variables, capacity and results.
-    Each distinct plan's cells are stored once, under the first iteration
-    that chose it.  A scenario that is stored already is returned as it is; one
-    stored for another capacity factor is an error.  Returns the stored results (with the chosen
-    ``candidate`` share of each iteration).
+    """Plan one scenario end to end and store it; see ``plan_scenarios``."""
+    return plan_scenarios(spark, root, {scenario: capacity_factor * 100}, store, horizon, settings)
+
+
+def plan_scenarios(spark: SparkSession, root: str, levels: dict[str, float], store: str | None = None,
+                   horizon: Horizon = PLAN_HORIZON, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Plan scenarios that differ in capacity, all in one pass, and store each.
+
+    ``levels`` gives each scenario's capacity in percent.  Builds the parameter
+    tables, generates one candidate plan per scenario and service share, scores
+    every candidate, sweeps service thresholds down from the best service plan
+    (iteration 1), picks the best penalised revenue per threshold and ranks the
+    chosen plans on the service/revenue front.  Stores variables, their totals,
+    capacity and results.  A scenario that is stored already is returned as it
+    is; one stored for another capacity is an error.  Returns the stored
+    results: a row for each chosen plan with its ``candidate`` share (in
+    tenths) and the iterations it wins, ``iteration`` to ``last_iteration``.
     """
     base = store or store_root(spark, "planned", root)
-    earlier = _planned_results(spark, base, scenario)
-    if earlier is not None:
-        other = earlier.where(F.col("capacity_factor") != capacity_factor).select("capacity_factor").first()
-        if other:
-            raise ValueError(f"scenario {scenario!r} is stored for capacity factor {other[0]}; "
-                             "plan another factor under another name")
-        return earlier.select(*RESULT_COLUMNS, "candidate")
-    inputs = scan_inputs(spark, root, PLANNING_TABLES)
-    params = build_parameters(inputs, horizon)
-    if capacity_factor != 1.0:
-        params["site_capacity"] = params["site_capacity"].withColumn(
-            "capacity", F.floor(F.col("capacity") * F.lit(capacity_factor)).cast("bigint"))
+    stored = set(st.stored_scenarios(spark, base)) & set(levels)
+    if stored:
+        for name, level in (st.read_scenarios(spark, base, "results").where(F.col("scenario").isin(*stored))
+                            .select("scenario", "level").distinct().collect()):
+            if level != levels[name]:
+                raise ValueError(f"scenario {name!r} is stored for capacity factor {level / 100}; "
+                                 "plan another factor under another name")
+    pending = {name: level for name, level in levels.items() if name not in stored}
+    if pending:
+        inputs = scan_inputs(spark, root, PLANNING_TABLES)
+        st.write_scenarios(spark, _planned_tables(inputs, pending, horizon, settings), base)
+    results = st.read_scenarios(spark, base, "results").where(F.col("scenario").isin(*levels))
+    return results.select(*RESULT_COLUMNS, "objective", "candidate", "last_iteration")
+
+
+def _candidates(variants: DataFrame, params: dict[str, DataFrame], levels: dict[str, float],
+                horizon: Horizon, settings: PlanSettings) -> DataFrame:
+    """Candidate plans of every scenario: scenario, iteration (the candidate), cell and quantity.
+
+    Each scenario is planned as a network of its own, whose sites and customers
+    carry its number, so one pass of the allocation serves all of them.
+    """
+    names, percent = (F.array(*[F.lit(v) for v in values]) for values in (levels, levels.values()))
+
+    def spread(df: DataFrame) -> DataFrame:
+        df = df.withColumn("_network", F.explode(F.sequence(F.lit(0), F.lit(len(levels) - 1))))
+        if "capacity" in df.columns:
+            df = df.withColumn("capacity", F.col("capacity") * F.get(percent, F.col("_network")) / 100)
+        return df.withColumns({c: F.concat(F.lpad(F.col("_network").cast("string"), 5, "0"), F.col(c))
+                               for c in ("site", "customer_id") if c in df.columns}).drop("_network")
+
+    ogrid, capacity, stock, forecast, lanes, leads, prices = (spread(params[t]) for t in (
+        "order_grid", "site_capacity", "stock_position", "forecast_grid", "supply_lanes", "lane_lead_times", "unit_prices"))
     shares = al.service_shares()
-    committed = al.committed_allocation(params["order_grid"], params["site_capacity"])
-    reqs = al.net_requirements(params["stock_position"], params["forecast_grid"],
-                               params["supply_lanes"], params["lane_lead_times"], horizon)
-    service = al.allocate_service_first(reqs, committed, shares)
-    best = al.site_best_variant(inputs["product_variants"], params["unit_prices"])
-    orders, surplus = al.allocate_revenue_first(params["order_grid"], params["unit_prices"], best,
-                                                committed, service, shares, settings.penalty)
-    candidates = al.candidate_plans(params["order_grid"], committed, service, orders, surplus, shares)
-    plan = _checkpoint(spark, candidates.withColumn("scenario", F.lit(scenario))
-                       .withColumnRenamed("candidate", "iteration"))
+    committed = al.committed_allocation(ogrid, capacity)
+    service = al.allocate_service_first(al.net_requirements(stock, forecast, lanes, leads, horizon), committed, shares)
+    best = al.site_best_variant(spread(variants), prices)
+    orders, surplus = al.allocate_revenue_first(ogrid, prices, best, committed, service, shares, settings.penalty)
+    plans = al.candidate_plans(ogrid, committed, service, orders, surplus, shares)
+    return (plans.withColumn("scenario", F.get(names, F.substring("site", 1, 5).cast("int")))
+            .withColumns({c: F.substr(F.col(c), F.lit(6)) for c in ("site", "customer_id")})
+            .withColumnRenamed("candidate", "iteration"))
+
+
+def _planned_tables(inputs: dict[str, DataFrame], levels: dict[str, float], horizon: Horizon,
+                    settings: PlanSettings) -> dict[str, DataFrame]:
+    """The tables to store for newly planned scenarios."""
+    params = build_parameters(inputs, horizon)
+    plan = materialise(_candidates(inputs["product_variants"], params, levels, horizon, settings))
     totals, projection, unmet = score_plans(plan, params, horizon, settings)
-    totals = _checkpoint(spark, totals)
-
-    # Iteration 1 is the best service plan; thresholds step down from its service.
-    anchor = (totals.orderBy(F.col("service").desc(), F.col("objective").desc(), F.col("iteration"))
-              .limit(1).select("scenario", F.col("iteration").alias("candidate"), "service"))
-    thresholds = pa.epsilon_thresholds(anchor.withColumn("iteration", F.lit(1)),
-                                       settings.step, settings.floor)
-    picks = pa.epsilon_select(thresholds, totals.select("scenario", "iteration", "service", "objective"),
-                              settings.threshold_slack)
-    chosen = (anchor.select("scenario", F.lit(1).alias("iteration"), "candidate")
-              .unionByName(picks.select("scenario", "iteration", "candidate")))
-    per_iteration = chosen.join(totals.withColumnRenamed("iteration", "candidate"),
-                                ["scenario", "candidate"])
-    ranked = pa.rank_iterations(per_iteration.select(*RUN, "s_total", "backlog_total", "service", "revenue"))
-    fill = kp.mean_fill(plan, params["order_grid"]).withColumnRenamed("iteration", "candidate")
-    setups = plan.groupBy(*RUN).agg(F.count_if(F.col("qty") > 0).cast("double").alias("setups"))
-    results = (ranked.join(chosen, list(RUN)).join(fill, ["scenario", "candidate"], "left")
-               .join(setups.withColumnRenamed("iteration", "candidate"), ["scenario", "candidate"], "left")
-               .withColumn("capacity_factor", F.lit(float(capacity_factor))))
-
-    first_use = chosen.groupBy("scenario", "candidate").agg(F.min("iteration").alias("iteration"))
-    cells = plan.withColumnRenamed("iteration", "candidate").join(first_use, ["scenario", "candidate"])
-    proj = projection.withColumnRenamed("iteration", "candidate")
-    lost = unmet.withColumnRenamed("iteration", "candidate")
+    totals = materialise(totals.withColumnRenamed("iteration", "candidate"))
+    won = materialise(pa.sweep_winners(totals, settings.step, settings.floor, settings.threshold_slack))
+
+    def chosen(df: DataFrame) -> DataFrame:
+        """The rows of the plans that the sweep chose, under the first iteration each wins."""
+        return df.withColumnRenamed("iteration", "candidate").join(won.drop("last_iteration"), ["scenario", "candidate"])
+
+    ranked = pa.rank_iterations(totals.join(won, ["scenario", "candidate"])
+                                .select(*RUN, "s_total", "backlog_total", "service", "revenue"))
+    cells = chosen(plan)
+    by_variant = sol.output_by_variant(cells, params["order_grid"])
+    # Variants with orders that a plan leaves out entirely count with a fill rate of 0.
+    ordered = (params["order_grid"].groupBy(*sol.VARIANT).agg(F.sum("demand").alias("demand"))
+               .agg(F.count_if(F.col("demand") > 0)).scalar())
+    fill = by_variant.groupBy(*RUN).agg(F.sum(F.when(F.col("demand") > 0, F.col("qty") / F.col("demand"))).alias("fill"))
+    setups = cells.groupBy(*RUN).agg(F.count_if(F.col("qty") > 0).cast("double").alias("setups"))
+    names = F.map_from_arrays(*[F.array(*[F.lit(v) for v in values]) for values in (levels, map(float, levels.values()))])
+    results = (ranked.join(won, list(RUN))
+               .join(totals.select("scenario", "candidate", F.col("objective").cast("double").alias("objective")),
+                     ["scenario", "candidate"])
+               .join(fill, list(RUN), "left").join(setups, list(RUN), "left")
+               .withColumn("mean_fill", F.coalesce("fill", F.lit(0.0)) / ordered)
+               .withColumn("level", F.element_at(names, F.col("scenario"))).drop("fill"))
+
     type1 = F.col("affiliate_type") == 1
-    variables = (cells.join(proj, ["scenario", "candidate", "customer_id", "product_id", "period"], "left")
-                 .join(lost, ["scenario", "candidate", "site", "customer_id", "product_id"], "left")
+    variables = (cells.join(chosen(projection).drop("candidate"), [*RUN, "customer_id", "product_id", "period"], "left")
+                 .join(chosen(unmet).drop("candidate"), [*RUN, "site", "customer_id", "product_id"], "left")
                  .join(params["stock_position"], ["customer_id", "product_id"], "left")
                  .join(params["forecast_grid"], ["customer_id", "product_id", "period"], "left")
                  .join(params["order_grid"], list(sol.CELL), "left")
-                 .select("scenario", "iteration", "candidate", *sol.CELL,
-                         F.col("qty").cast("double").alias("qty"),
+                 .select(*RUN, "candidate", *sol.CELL, F.col("qty").cast("double").alias("qty"),
                          (F.col("qty") > 0).cast("double").alias("setup"),
                          *[F.when(type1, F.col(c)).alias(c) for c in
                            ("on_hand", "backlog", "stock_service", "backlog_ratio", "below_safety")],
                          F.when(type1 & (F.col("period") == horizon.start), F.col("unmet")).alias("unmet"),
-                         F.when(F.col("period") == horizon.start, F.col("opening_stock"))
-                         .otherwise(F.when(F.col("opening_stock").isNotNull(), F.lit(0)))
-                         .cast("bigint").alias("opening_stock"),
-                         "safety_stock", "forecast",
+                         sol.opening_stock_column(horizon), "safety_stock", "forecast",
                          F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand")))
-    capacity = params["site_capacity"].select(F.lit(scenario).alias("scenario"), "site", "period", "capacity")
-    st.write_scenarios(spark, {"variables": variables, "capacity": capacity, "results": results}, base)
-    return _planned_results(spark, base, scenario).select(*RESULT_COLUMNS, "candidate")
+    capacity = params["site_capacity"].select(F.explode(names).alias("scenario", "level"), "site", "period", "capacity").select(
+        "scenario", "site", "period", (F.col("capacity") * F.col("level") / 100).alias("capacity"))
+    return {"variables": variables, "by_variant": by_variant, "by_site": sol.output_by_site(cells),
+            "capacity": capacity, "results": results}
 
 
-def _planned_results(spark: SparkSession, base: str, scenario: str) -> DataFrame | None:
-    """Stored results of one scenario, None if it is not stored."""
-    if scenario not in st.stored_scenarios(spark, base):
-        return None
-    return st.read_scenarios(spark, base, "results").where(F.col("scenario") == scenario)
+def capacity_sweep(spark: SparkSession, root: str, levels: tuple[int, ...] = (80, 90, 100, 110, 120),
+                   store: str | None = None, horizon: Horizon = PLAN_HORIZON) -> DataFrame:
+    """Plan the same horizon at several capacity levels (in percent) and compare the chosen plans.
+
+    Levels not stored yet are planned in one pass, each stored as a scenario
+    ``capacity-<level>``.  Per level: the chosen plan's service share in
+    ``tenths``, the number of sweep ``iterations``, its totals, its mean weekly
+    ``utilisation`` before the horizon's unscored last weeks (setups excluded)
+    and the mean fill rate of variants with orders.
+    """
+    base = store or store_root(spark, "capacity_sweep", root)
+    names = {f"capacity-{level}": float(level) for level in levels}
+    plan_scenarios(spark, root, names, base, horizon)
+    results, by_site, capacity = (_imported(spark, base, list(names), t) for t in ("results", "by_site", "capacity"))
+    best = results.where(F.col("optimal") == 1)
+    room = capacity.where(F.col("period") < horizon.scored_before).groupBy("scenario", "period").agg(F.sum("capacity").alias("room"))
+    made = (by_site.join(best.select(*RUN), list(RUN), "left_semi").groupBy("scenario", "period").agg(F.sum("qty").alias("made")))
+    used = (room.where(F.col("room") > 0).join(made, ["scenario", "period"], "left")
+            .groupBy("scenario").agg(F.avg(F.coalesce("made", F.lit(0)) / F.col("room")).alias("utilisation")))
+    length = results.groupBy("scenario").agg(F.max("last_iteration").alias("iterations"))
+    return (best.join(length, "scenario").join(used, "scenario", "left")
+            .select(F.col("level").cast("int").alias("level"), F.col("candidate").alias("tenths"), "iterations", "service",
+                    "revenue", "objective", "utilisation", "mean_fill"))
 
 
 # ------------------------------------------------------------------ profile

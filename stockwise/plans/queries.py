@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwise.operators import bounds as bo
 from stockwise.operators import evaluate as ev
 from stockwise.operators import forecast as fc
 from stockwise.operators import kpis as kp
 from stockwise.operators import parameters as pm
 from stockwise.operators import pareto as pa
 from stockwise.operators import profile as pr
+from stockwise.operators import review as rv
 from stockwise.operators import solutions as sol
 from stockwise.operators import validate as va
 from stockwise.session import materialise
@@ -194,6 +196,14 @@ def _cells(spark: SparkSession, root: str) -> DataFrame:
     return x.withColumnRenamed("value", "qty")
 
 
+def _by_variant(spark: SparkSession, root: str) -> DataFrame:
+    return sol.output_by_variant(_cells(spark, root), _ogrid(spark, root))
+
+
+def _by_site(spark: SparkSession, root: str) -> DataFrame:
+    return sol.output_by_site(_cells(spark, root))
+
+
 def _wide(spark: SparkSession, root: str) -> DataFrame:
     return sol.solution_wide(_long(spark, root))
 
@@ -377,12 +387,12 @@ def kpi_objectives(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """Mean utilisation before week 50 of each scenario's representative plans."""
-    return kp.kpi_utilisation(_cells(spark, root), _capacity(spark, root), _reps(spark, root), PLAN_HORIZON)
+    return kp.kpi_utilisation(_by_site(spark, root), _capacity(spark, root), _reps(spark, root), PLAN_HORIZON)
 
 
 def kpi_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """Lane fill-rate mean and spread of each scenario's representative plans."""
-    return kp.kpi_fill_rate(_cells(spark, root), _ogrid(spark, root), _reps(spark, root))
+    return kp.kpi_fill_rate(_by_variant(spark, root), _ogrid(spark, root), _reps(spark, root))
 
 
 def pareto_points(spark: SparkSession, root: str) -> DataFrame:
@@ -397,18 +407,18 @@ def pareto_compare(spark: SparkSession, root: str) -> DataFrame:
 
 def allocation_split(spark: SparkSession, root: str) -> DataFrame:
     """Weekly output split, orders and capacity of each scenario's chosen plan."""
-    return kp.allocation_split(_cells(spark, root), _ogrid(spark, root), _capacity(spark, root),
-                               _ranked(spark, root), PLAN_HORIZON)
+    return kp.allocation_split(_by_site(spark, root), _by_variant(spark, root), _ogrid(spark, root),
+                               _capacity(spark, root), _ranked(spark, root), PLAN_HORIZON)
 
 
 def utilisation_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Weekly utilisation of every plan after the first."""
-    return kp.utilisation_by_period(_cells(spark, root), _capacity(spark, root))
+    return kp.utilisation_by_period(_by_site(spark, root), _capacity(spark, root))
 
 
 def utilisation_vs_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Mean utilisation beside revenue and stock service per plan."""
-    util = kp.utilisation_by_period(_cells(spark, root), _capacity(spark, root))
+    util = kp.utilisation_by_period(_by_site(spark, root), _capacity(spark, root))
     return kp.utilisation_vs_revenue(util, solution_totals(spark, root))
 
 
@@ -418,7 +428,7 @@ def fill_rate_trajectory(spark: SparkSession, root: str) -> DataFrame:
     variants, prices, customers = _read(spark, root, "product_variants", "prices", "customer_countries")
     s_values = sol.select_variable(long, "s").select("scenario", "iteration", "customer_id",
                                                      "product_id", "value")
-    return kp.fill_rate_trajectory(_cells(spark, root), s_values, _ogrid(spark, root),
+    return kp.fill_rate_trajectory(_by_variant(spark, root), s_values, _ogrid(spark, root),
                                    pm.unit_prices(variants, prices), pr.customer_directory(customers),
                                    fc.product_labels(variants))
 
@@ -435,7 +445,7 @@ def normalised_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def normalised_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """Mean lane fill rate of every plan scaled over all scenarios."""
-    return kp.normalised_fill_rate(_cells(spark, root), _ogrid(spark, root))
+    return kp.normalised_fill_rate(_by_variant(spark, root), _ogrid(spark, root))
 
 
 def normalised_setup_cost(spark: SparkSession, root: str) -> DataFrame:
@@ -444,7 +454,7 @@ def normalised_setup_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, root: str, ranked: DataFrame) -> DataFrame:
-    cells, ogrid = _cells(spark, root), _ogrid(spark, root)
+    cells, ogrid = _by_variant(spark, root), _ogrid(spark, root)
     return kp.scenario_profile(
         pa.representative_iterations(ranked), kp.normalised_service(ranked),
         kp.normalised_revenue(ranked), kp.normalised_fill_rate(cells, ogrid),
@@ -469,7 +479,7 @@ def optimal_by_scenario(spark: SparkSession, root: str) -> DataFrame:
 def _front_fill(spark: SparkSession, root: str, ranked: DataFrame) -> DataFrame:
     d_values = sol.select_variable(_long(spark, root), "d").select(
         "scenario", "iteration", "customer_id", "product_id", "value")
-    return kp.front_fill_rates(_cells(spark, root), d_values, _ogrid(spark, root), ranked)
+    return kp.front_fill_rates(_by_variant(spark, root), d_values, _ogrid(spark, root), ranked)
 
 
 def front_fill_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -608,3 +618,29 @@ def candidate_plans(spark: SparkSession, root: str) -> DataFrame:
     """One candidate production plan per service share."""
     al, p, committed, shares, service, orders, surplus = _lots(spark, root)
     return al.candidate_plans(p["order_grid"], committed, service, orders, surplus, shares)
+
+
+def plan_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How far each candidate plan stays below the best objective of each site."""
+    al, p, committed, shares, service, orders, surplus = _lots(spark, root)
+    plans = al.candidate_plans(p["order_grid"], committed, service, orders, surplus, shares)
+    bounds = bo.site_bounds(p["order_grid"], committed, p["unit_prices"])
+    return bo.plan_gaps(plans, shares, p["order_grid"], bounds, p["unit_prices"])
+
+
+# ----------------------------------------------------------------- reviews
+
+def forecast_value_added(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each series' forecast beats repeating last year's demand."""
+    return rv.forecast_value_added(_series(spark, root), realised_demand(spark, root))
+
+
+def safety_stock_review(spark: SparkSession, root: str) -> DataFrame:
+    """Safety stock needed for forecast errors and real delivery times, beside the target."""
+    return rv.safety_stock_review(stock_position(spark, root), _series(spark, root), read_table(spark, root, "shipments"))
+
+
+def unavoidable_shortages(spark: SparkSession, root: str) -> DataFrame:
+    """Stock variants that fall short before new production can reach them."""
+    return rv.unavoidable_shortages(stock_position(spark, root), forecast_grid(spark, root), supply_lanes(spark, root),
+                                    lane_lead_times(spark, root), PLAN_HORIZON)

@@ -32,7 +32,7 @@ def build_session(app: str = "stockwise", master: str | None = None,
 
 # Part of every store folder name; raise it when stored tables change shape,
 # so tables written by an earlier layout are never read back.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 
 def shared_dir(spark: SparkSession) -> str:

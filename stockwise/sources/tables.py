@@ -6,7 +6,8 @@ scan on and the scan reads only the columns a query uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -64,14 +65,34 @@ def scan_inputs(spark: SparkSession, root: str,
     return {n: read_table(spark, root, n) for n in (names or tuple(SCHEMAS))}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
-             date_format: str | None = None) -> DataFrame:
-    """A headed CSV export read with a declared schema.
+#: Stands for quoted empty text while a file is read, to tell it from a missing value.
+_EMPTY = "\u0001"
 
-    Forecast history, shipment and country exports arrive as CSV; dates are
-    parsed on read with ``date_format`` when given.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",") -> DataFrame:
+    """CSV files with a header line, as a table of the declared columns and types.
+
+    Columns are found by name, in whatever order the files have them; others
+    are left out and a missing one is an error.  Files that differ in their
+    headers are an error too: read them one delivery at a time.  Quotes within
+    quoted text are doubled.  Text is kept exactly, line breaks and outer
+    spaces included; a field without any characters is NULL, a quoted empty one
+    is empty text.  A value that its type can't hold stops the query.
+
+    Since quoted text may hold line breaks, a file is read by one task; large
+    deliveries should come in several files.
     """
-    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-    if date_format:
-        reader = reader.option("dateFormat", date_format)
-    return reader.csv(path)
+    rows = spark.read.options(
+        header=True, enforceSchema=False, multiLine=True, mode="FAILFAST", sep=delimiter, quote='"', escape='"',
+        emptyValue=_EMPTY, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    missing = [f.name for f in schema if f.name not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+    def typed(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if field.dataType == S:
+            return F.when(value == _EMPTY, "").otherwise(value).alias(field.name)
+        return F.nullif(value, F.lit(_EMPTY)).cast(field.dataType).alias(field.name)
+
+    return rows.select(*[typed(f) for f in schema])
