@@ -25,8 +25,8 @@ from stockwise.session import materialise
 SKETCH = 16
 #: Coarse fragments over which the overlap of a pair is counted.
 PARTS = 4
-#: Pairs left for each member of a shared fragment at which comparing all of them takes less than another turn.
-FEW = 4
+#: Members of a fragment up to which comparing all of them takes less than connecting them in turns.
+LARGE = 64
 
 
 def ngram_sets(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +184,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Overlap, t
         | (apart * (rule.parts + rule.wanted) <= (F.col("a_size") + F.col("b_size")) * (rule.parts - rule.wanted)))
         .drop("a_fine", "b_fine"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    wanted = sets.join(asked, "digest").select(F.col("unit"), "digest")
+    wanted = stored(sets.join(asked, "digest").select("unit", "digest"))  # its size is known, so few ids reach the texts by broadcast
 
     def cut(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         grams, bounds = ngram_sets(texts, rule.length)
@@ -240,8 +240,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     that repeat an id count as one document each, under the same id.
 
     Equal sets are one node.  In turns, nodes are compared with one member of
-    the largest component of each fragment they share, until few pairs are left
-    or a turn adds hardly a link.  So a large group of near copies is connected by
+    the largest component of each fragment they share, in large fragments until
+    a turn adds hardly a link.  So a large group of near copies is connected by
     about as many comparisons as it has members; only nodes that share a
     fragment and are still unconnected afterwards are compared with each other,
     all of them.
@@ -285,23 +285,31 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     def counted(pairs: DataFrame) -> DataFrame:
         return materialise(_verify(pairs, docs, sets, rule, text, repeats))
 
-    tried, found = docs.sparkSession.createDataFrame([], "a bigint, b bigint"), []
-    while True:
-        members = _unconnected(members, groups, len(found))
-        rows, left = members.agg(F.count("digest"), F.sum(F.when(F.col("component") != F.col("largest"), F.col("n")))).first()
-        if (left or 0) <= FEW * rows or found and found[-1] * 100 <= max(found):
-            break
-        offers = (members.where("component != largest")
-                  .select(F.least("digest", "meet").alias("a"), F.greatest("digest", "meet").alias("b"),
-                          F.col("digest").alias("own")).distinct().join(tried, ["a", "b"], "left_anti"))
+    def turn(members: DataFrame, first: bool = False) -> DataFrame:
+        """The links found where members outside a fragment's largest component meet one inside."""
+        nonlocal tried
+        offers = stored(members.where("component != largest")
+                        .select(F.least("digest", "meet").alias("a"), F.greatest("digest", "meet").alias("b"),
+                                F.col("digest").alias("own")).distinct().join(tried, ["a", "b"], "left_anti"))
         pairs = _compare(offers, sets, rule)
-        if not found:  # most sets have only one other to link with
+        if first:  # most sets have only one other to link with
             pairs = pairs.groupBy("own").agg(F.min_by(F.struct("a", "b", "a_size", "b_size"), F.struct("apart", "a", "b"))
                                              .alias("best")).select("best.*")
-        pairs = materialise(pairs.select("a", "b", "a_size", "b_size").distinct())
-        links = counted(pairs)
-        groups, tried = connect(groups, links), tried.union(pairs.select("a", "b"))
+        pairs = stored(pairs.select("a", "b", "a_size", "b_size").distinct())
+        tried = tried.union(pairs.select("a", "b"))
+        return counted(pairs)
+
+    tried = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    members = _unconnected(members, groups, 0)
+    groups = connect(groups, turn(members, first=True))
+    members = _unconnected(members, groups, 1)
+    large, found = members.where(F.col("n") > LARGE), []
+    while not large.isEmpty() and (not found or found[-1] * 100 > max(found)):
+        links = turn(large)
         found.append(links.count())
+        groups = connect(groups, links)
+        large = _unconnected(large, groups, len(found) + 1).where(F.col("n") > LARGE)
+    members = _unconnected(members, groups, 0) if found else members
 
     # What is still apart is compared pair by pair.  One of a pair is outside its fragment's largest component.
     rest = members.join(sets.drop("unit", "fine"), "digest")
