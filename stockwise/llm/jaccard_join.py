@@ -241,7 +241,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
 
     Equal sets are one node.  In turns, nodes are compared with one member of
     the largest component of each fragment they share, in large fragments until
-    a turn adds hardly a link.  So a large group of near copies is connected by
+    a turn adds few links.  So a large group of near copies is connected by
     about as many comparisons as it has members; only nodes that share a
     fragment and are still unconnected afterwards are compared with each other,
     all of them.
@@ -304,7 +304,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
     groups = connect(groups, turn(members, first=True))
     members = _unconnected(members, groups, 1)
     large, found = members.where(F.col("n") > LARGE), []
-    while not large.isEmpty() and (not found or found[-1] * 100 > max(found)):
+    while not large.isEmpty() and (not found or found[-1] * 10 > max(found)):
         links = turn(large)
         found.append(links.count())
         groups = connect(groups, links)

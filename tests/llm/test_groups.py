@@ -110,3 +110,27 @@ def test_mix_meets_its_targets_and_repeats(spark):
     again = mix_sources(docs.repartition(7), block=100).toPandas()
     assert dict(zip(found.doc_id, found.copies)) == dict(zip(again.doc_id, again.copies))
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_one_large_group_of_near_copies_equals_comparing_all_pairs(spark):
+    """More members than are compared with each other at once; neighbours link, the ends of the chain do not."""
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base[:i] + [f"x{i}"] + base[i + 1:] if i % 3 else base[i // 9:] + [f"y{i}"] * (i // 9)) for i in range(150)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    linked = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(rows).collect()} == _roots(range(len(texts)), linked)
+    assert near_duplicates(rows.limit(0)).isEmpty()
+
+
+def test_fingerprints_of_few_documents(spark):
+    from stockwise.llm.fingerprints import compare_in_order, fingerprint_neighbours
+
+    texts = ["one two three four five", "", None, "six " * 40, "seven eight nine"]
+    for n in (0, 1, 2, 5):
+        rows = spark.createDataFrame(list(enumerate(texts[:n])), "doc_id bigint, text string")
+        found = sorted(tuple(r) for r in fingerprint_neighbours(rows).collect())
+        own = [t or "" for t in texts[:n]]
+        _, prints, edited = compare_in_order([*own, *own[:1]]) if n else ([], [], [])
+        assert [(f[0], f[1], f[3], f[4]) for f in found] == [
+            (i, len(t), prints[i].tobytes().hex(), edited[i].tobytes().hex()) for i, t in enumerate(own)]
