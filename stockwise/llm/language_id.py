@@ -20,8 +20,6 @@ from stockwise.llm.text_arrays import (LETTER, SLICE_CHARS, character_classes, c
                                        ragged_take, runs, span_hashes)
 
 UNKNOWN = "und"
-#: Longest piece in characters; five characters of twelve bits each fill one key.
-PIECE_CHARS = 5
 #: Longer stretches of letters are cut into words of this length.
 WORD_CHARS = 32
 #: Distinct words whose likelihoods a worker remembers before it starts afresh.
@@ -39,23 +37,27 @@ def _lower() -> np.ndarray:
 
 
 def vocabulary_pieces(rank_file: str) -> list[str]:
-    """The letter pieces of a rank file, lower-cased, up to PIECE_CHARS long, sorted."""
+    """The letter pieces of a rank file, lower-cased and sorted."""
     found = set()
     with open(rank_file, "rb") as f:
         for line in f:
             piece = base64.b64decode(line.split()[0]).decode("utf-8", "ignore").strip().lower()
-            if 0 < len(piece) <= PIECE_CHARS and piece.isalpha():
+            if piece.isalpha():
                 found.add(piece)
     return sorted(found)
 
 
 @dataclass
 class Lattice:
-    """The pieces that match at each place of distinct words: ``piece[l - 1][i]`` has length l and starts at i."""
+    """The pieces that match at each place of distinct words.
+
+    ``steps`` lists, in order of place, which words have a piece of one size
+    at one place, and which piece.
+    """
 
     lengths: np.ndarray
     starts: np.ndarray
-    piece: list[np.ndarray]
+    steps: list[tuple[int, int, np.ndarray, np.ndarray]]
 
 
 class LanguageModel:
@@ -63,17 +65,9 @@ class LanguageModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
-        signs = sorted({c for p in pieces for c in p})[:4095]
-        self.sign = np.zeros(0x110000, dtype=np.uint16)
-        self.sign[[ord(c) for c in signs]] = np.arange(1, len(signs) + 1)
         points, offsets = code_points(pieces)
-        code = self.sign[points].astype(np.uint64)
-        key = np.zeros(len(pieces), dtype=np.uint64)
-        size = np.diff(offsets)
-        for i in range(PIECE_CHARS):
-            has = size > i
-            key[has] |= code[offsets[:-1][has] + i] << np.uint64(12 * i)
-        self.keys = np.unique(key)
+        self.keys = np.unique(span_hashes(points, offsets[:-1], offsets[1:])) if pieces else np.zeros(1, np.uint64)
+        self.sizes = sorted({1, *np.diff(offsets).tolist()})
         self.other = len(self.keys)
         self.chance = np.full((self.other + 1, len(languages)), 1 / (self.other + 1))
         self.forget()
@@ -83,29 +77,33 @@ class LanguageModel:
         self.logs = np.zeros((0, len(self.languages)), dtype=np.float32)
 
     def lattice(self, points: np.ndarray, lengths: np.ndarray) -> Lattice:
-        code = np.concatenate((self.sign[points], np.zeros(PIECE_CHARS, dtype=np.uint16))).astype(np.uint64)
-        n = len(points)
-        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(n)
-        key = np.zeros(n, dtype=np.uint64)
-        piece = []
-        for i in range(PIECE_CHARS):
-            key = key | code[i:n + i] << np.uint64(12 * i)
-            at = np.minimum(np.searchsorted(self.keys, key), self.other - 1)
-            fits = (self.keys[at] == key) & (left > i)
-            piece.append(np.where(fits, at, self.other if i == 0 else -1))
-        return Lattice(lengths, np.cumsum(lengths) - lengths, piece)
+        starts = np.cumsum(lengths) - lengths
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(len(points)) - starts[word]
+        found = []
+        for size in self.sizes:
+            at = np.flatnonzero(lengths[word] - place >= size)
+            key = span_hashes(points, at, at + size)
+            piece = np.minimum(np.searchsorted(self.keys, key), self.other - 1)
+            fits = self.keys[piece] == key
+            if size == 1:
+                piece[~fits], fits = self.other, np.ones(len(at), dtype=bool)
+            found.append((at[fits], np.full(int(fits.sum()), size), piece[fits]))
+        at, size, piece = (np.concatenate(x) for x in zip(*found))
+        step = place[at] * (self.sizes[-1] + 1) + size
+        order = np.argsort(step, kind="stable")
+        at, size, piece, step = at[order], size[order], piece[order], step[order]
+        cuts = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
+        return Lattice(lengths, starts, [(int(place[at[i]]), int(size[i]), word[at[i:j]], piece[i:j])
+                                         for i, j in zip(cuts.tolist(), cuts[1:].tolist())])
 
     def forward(self, lat: Lattice) -> np.ndarray:
         """Likelihood of reaching each place: rows ``start + word + place`` for places 0 to length."""
         base = lat.starts + np.arange(len(lat.starts))
         reach = np.zeros((int(lat.lengths.sum()) + len(lat.lengths), len(self.languages)))
         reach[base] = 1.0
-        for place in range(int(lat.lengths.max(initial=0))):
-            for size in range(1, PIECE_CHARS + 1):
-                words = np.flatnonzero(lat.lengths >= place + size)
-                piece = lat.piece[size - 1][lat.starts[words] + place]
-                words, piece = words[piece >= 0], piece[piece >= 0]
-                reach[base[words] + place + size] += reach[base[words] + place] * self.chance[piece]
+        for place, size, words, piece in lat.steps:
+            reach[base[words] + place + size] += reach[base[words] + place] * self.chance[piece]
         return reach
 
     def fit(self, points: np.ndarray, lengths: np.ndarray, counts: np.ndarray, rounds: int = 3) -> None:
@@ -118,16 +116,12 @@ class LanguageModel:
             rest = np.zeros_like(reach)
             rest[base + lengths] = counts / total
             seen = np.full(self.chance.shape, 0.05)
-            for place in range(int(lengths.max(initial=0)) - 1, -1, -1):
-                for size in range(1, PIECE_CHARS + 1):
-                    words = np.flatnonzero(lengths >= place + size)
-                    piece = lat.piece[size - 1][lat.starts[words] + place]
-                    words, piece = words[piece >= 0], piece[piece >= 0]
-                    onward = self.chance[piece] * rest[base[words] + place + size]
-                    rest[base[words] + place] += onward
-                    share = onward * reach[base[words] + place]
-                    for k in range(share.shape[1]):
-                        seen[:, k] += np.bincount(piece, share[:, k], len(seen))
+            for place, size, words, piece in reversed(lat.steps):
+                onward = self.chance[piece] * rest[base[words] + place + size]
+                rest[base[words] + place] += onward
+                share = onward * reach[base[words] + place]
+                for k in range(share.shape[1]):
+                    seen[:, k] += np.bincount(piece, share[:, k], len(seen))
             self.chance = seen / seen.sum(axis=0)
         self.forget()
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stockwise.llm import bpe_codec, fingerprints, language_id, quality, surrogates, token_counts, toxicity
+from stockwise.llm.text_arrays import code_points, span_hashes
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,8 +85,10 @@ def test_language_and_texts_without_letters(spark):
 def test_forward_sum_equals_listing_all_segmentations():
     model = language_id.LanguageModel(["a", "b", "ab", "ba", "aba"], ["x"])
     model.chance = np.arange(1, 7, dtype=float)[:, None] / 21
-    chance = {p: model.chance[np.searchsorted(model.keys, k)][0] for p, k in
-              ((p, sum(int(model.sign[ord(c)]) << 12 * i for i, c in enumerate(p))) for p in ("a", "b", "ab", "ba", "aba"))}
+    pieces = ["a", "b", "ab", "ba", "aba"]
+    points, offsets = code_points(pieces)
+    keys = span_hashes(points, offsets[:-1], offsets[1:])
+    chance = dict(zip(pieces, model.chance[np.searchsorted(model.keys, keys), 0]))
 
     def every(word):
         return 1.0 if not word else sum(chance[p] * every(word[len(p):]) for p in chance if word.startswith(p))
