@@ -4,7 +4,8 @@ N-grams have a global order, that of their hashes.  Cutting it into fragments
 splits every document's set the same way.  Two sets that differ in few n-grams
 agree entirely on some fragment once there are more fragments than
 differences, so documents that share a whole fragment are the only ones to
-compare.  Their overlap is counted fragment by fragment and summed per pair.
+compare.  With half as many fragments again, each document can leave out those
+that most others have: a passage that many documents share brings none together.  Their overlap is counted fragment by fragment and summed per pair.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.llm.components import connect, stored
@@ -103,12 +104,14 @@ class Overlap:
         """At most so many n-grams differ between two linked sets with ``total`` n-grams together (rounded down)."""
         return total * (self.parts - self.wanted) // (self.parts + self.wanted)
 
-    def signatures(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each fragment of each set, and the set it belongs to.
+    def signatures(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A number for each fragment of each set, the set it belongs to, the way it was cut, and the fragments to spare.
 
         Sets of similar size are cut alike.  A set that may link with larger
         ones of the next size class is cut their way too.  Any linked pair
-        agrees on more than ``spare`` fragments.  Where these may all be
+        agrees on more than ``spare`` fragments, so each set can do without
+        ``spare`` of them, less those without n-grams, if all sets leave out
+        the ones that most sets have.  Where the fragments agreed on may all be
         without n-grams, the first n-grams of a set have numbers too, one more
         than may differ: the first that a linked pair has in common is there.
         """
@@ -118,7 +121,7 @@ class Overlap:
             lows.append(max(lows[-1] + 1, lows[-1] * 3 // 2))
         lows = np.array([*lows, max(lows[-1] + 1, lows[-1] * 3 // 2)])
         own = np.searchsorted(lows, size, side="right") - 1
-        found, owners = [], []
+        found = []
         for step in (0, 1):
             level = own + step
             used = size > 0
@@ -126,7 +129,7 @@ class Overlap:
                 used &= size * self.parts >= lows[np.minimum(level, len(lows) - 1)] * self.wanted
             most = self.differences(2 * (lows[np.minimum(level + 1, len(lows) - 1)] - 1))
             used &= most > 0  # without room for differences only equal sets link
-            spare = most // 5  # enough that few sets have more fragments without n-grams
+            spare = most // 2  # a passage that many documents share fills no more of their fragments
             cuts = most + spare + 1
             owner = np.repeat(np.arange(len(size)), np.where(used, size, 0))
             if not len(owner):
@@ -140,11 +143,11 @@ class Overlap:
             ahead = np.where(used & (empty > spare), np.minimum(size, most + 1), 0)
             sums = np.append(sums, mix(grams[ragged_take(bounds[:-1], ahead)]))
             whose, which = np.append(whose, np.repeat(np.arange(len(size)), ahead)), np.append(which, np.repeat(cuts, ahead))
-            found.append(mix(sums + mix((level[whose] * 1_000_003 + which).astype(np.uint64))).astype(np.int64))
-            owners.append(whose)
+            number = mix(sums + mix((level[whose] * 1_000_003 + which).astype(np.uint64))).astype(np.int64)
+            found.append((number, whose, np.full(len(whose), step), np.maximum(spare - empty, 0)[whose]))
         if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return np.concatenate(found), np.concatenate(owners)
+            return (np.zeros(0, np.int64),) * 4
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
@@ -271,15 +274,19 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
         digests, size = set_digests(grams, bounds), np.diff(bounds)
         first = np.zeros(len(texts), dtype=bool)  # of equal sets in a slice one is enough
         first[np.unique(digests, return_index=True)[1]] = True
-        number, owner = rule.signatures(grams[np.repeat(first, size)],
-                                        np.concatenate(([0], np.cumsum(np.where(first, size, 0)))))
-        return pa.RecordBatch.from_arrays([pa.array(number), pa.array(digests[owner])], names=["fragment", "digest"])
+        number, owner, cut, room = rule.signatures(grams[np.repeat(first, size)],
+                                                   np.concatenate(([0], np.cumsum(np.where(first, size, 0)))))
+        return pa.RecordBatch.from_arrays([pa.array(number), pa.array(digests[owner]), pa.array(cut, pa.int8()),
+                                           pa.array(room, pa.int32())], names=["fragment", "digest", "cut", "room"])
 
     # Dealt out by fragment once: the shared ones are found in, and picked from, the same shuffle.
-    fragments = map_texts(docs, signed, "fragment bigint, digest bigint", text).repartition("fragment")
-    shared = (fragments.groupBy("fragment").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-              .where("low < high"))
-    members = stored(fragments.join(shared.select("fragment"), "fragment").distinct())
+    fragments = map_texts(docs, signed, "fragment bigint, digest bigint, cut tinyint, room int", text).repartition("fragment")
+    shared = (fragments.groupBy("fragment").agg(F.min("digest").alias("low"), F.max("digest").alias("high"),
+                                                F.count("*").alias("spread")).where("low < high"))
+    commonest = Window.partitionBy("digest", "cut").orderBy(F.desc("spread"), "fragment")
+    members = stored(fragments.join(shared.select("fragment", "spread"), "fragment").distinct()
+                     .withColumn("place", F.row_number().over(commonest)).where("place > room")
+                     .select("fragment", "digest"))
     groups = materialise(members.select(F.col("digest").alias("node"), F.col("digest").alias("component")).distinct())
 
     def counted(pairs: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def test_sets_meet_where_they_may_link_and_unrelated_ones_do_not(wanted):
         one = random.integers(0, 2**64, size, dtype=np.uint64)
         gone = random.integers(0, 1 + size * (100 - wanted) // 100)
         sets += [np.sort(one), np.sort(one[gone:])]
-    keys, owner = rule.signatures(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets]))))
+    keys, owner, _, _ = rule.signatures(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets]))))
     own = [set() for _ in sets]
     for k, i in zip(keys.tolist(), owner.tolist()):
         own[i].add(k)
