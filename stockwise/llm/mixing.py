@@ -4,9 +4,11 @@ A source's target in words over its size gives every one of its documents the
 same expected number of copies.  The whole part of that number is taken as it
 is; the fraction is an inclusion probability.  The flight phase moves
 probabilities along directions that leave the expected word and document
-totals unchanged, until all but two of a block are 0 or 1.  What the blocks
-leave over flies again together, in ever fewer blocks, until one block per
-source is left, whose last two documents are rounded (the landing).
+totals unchanged, until all but two of a block and a few held back are 0 or 1.  What
+the blocks leave over flies again together, in ever fewer blocks, until one
+block per source is left.  Its last documents are taken or left so that the
+words come closest to the target (the landing); the ones held back make up
+there for a large one among them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from stockwise.session import materialise
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that one flight handles together, about.
 BLOCK = 2000
+#: Documents that a flight leaves undecided for the landing, besides the last two; the landing tries all their subsets.
+HELD_BACK = 12
 NEAR = 1e-9
 
 
@@ -60,14 +64,14 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1), s
 
 
 def fly(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Inclusion probabilities after the flight: all but two at most are 0 or 1.
+    """Inclusion probabilities after the flight: all but ``HELD_BACK`` and two more at most are 0 or 1.
 
     Three undecided documents at a time move along the direction that changes
     neither their expected number nor their expected words, as far as one of
     them allows; which way is drawn so that expectations stay.
     """
     p, s = chance.tolist(), size.tolist()
-    waiting = [i for i in range(len(p) - 1, -1, -1) if NEAR < p[i] < 1 - NEAR]
+    waiting = [i for i in range(len(p) - 1, -1, -1) if NEAR < p[i] < 1 - NEAR][HELD_BACK:]
     draws = iter(random.random(3 * len(p) + 3).tolist())
     trio: list[int] = []
     while True:
@@ -137,8 +141,7 @@ def balanced_sample(units: DataFrame, block: int = BLOCK) -> DataFrame:
         undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
         done.append(flown.where(~undecided))
         units = flown.where(undecided)
-        # Each block leaves two documents at most.
-        docs, number = 2 * -(-docs // block), number + 1
+        docs, number = (HELD_BACK + 2) * -(-docs // block), number + 1
         blocks = F.ceil(F.lit(docs) / block)
     out = done[0]
     for more in done[1:]:

@@ -99,13 +99,13 @@ def test_embedding_links_equal_brute_force_over_several_shards(spark):
 def test_mix_meets_its_targets_and_repeats(spark):
     random = np.random.default_rng(1)
     rows = [(i, ["a", "b", "c", None][min(3, i % 5)], "x " * int(random.integers(1, 40))) for i in range(3000)]
-    rows += [(9000, "empty", None), (9001, "empty", " ")]
+    rows += [(9000, "empty", None), (9001, "empty", " "), (9002, "a", "x " * 300)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
     found = mix_sources(docs, block=100).toPandas()
     assert found.copies.max() <= 2 and len(found) == len(rows)
     found["taken"] = found.copies * found["size"]
     by = found.groupby("source", dropna=False).agg(target=("target", "first"), taken=("taken", "sum"))
-    assert (abs(by.taken - by.target) <= 80).all()
+    assert (abs(by.taken - by.target) <= 1).all()
     assert abs(by.target.sum() - 1.5 * found["size"].sum()) < 1
     again = mix_sources(docs.repartition(7), block=100).toPandas()
     assert dict(zip(found.doc_id, found.copies)) == dict(zip(again.doc_id, again.copies))
