@@ -308,15 +308,16 @@ def near_duplicates(docs: DataFrame, length: int = 5, wanted: int = 80, parts: i
 
     tried = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     members = _unconnected(members, groups, 0)
-    groups = connect(groups, turn(members, first=True))
+    links = turn(members, first=True)
+    groups, found = connect(groups, links), [links.count()]
     members = _unconnected(members, groups, 1)
-    large, found = members.where(F.col("n") > LARGE), []
-    while not large.isEmpty() and (not found or found[-1] * 10 > max(found)):
+    large = members.where(F.col("n") > LARGE)
+    while found[-1] * 10 > max(found) and not large.isEmpty():
         links = turn(large)
         found.append(links.count())
         groups = connect(groups, links)
-        large = _unconnected(large, groups, len(found) + 1).where(F.col("n") > LARGE)
-    members = _unconnected(members, groups, 0) if found else members
+        large = _unconnected(large, groups, len(found)).where(F.col("n") > LARGE)
+    members = _unconnected(members, groups, 0) if len(found) > 1 else members
 
     # What is still apart is compared pair by pair.  One of a pair is outside its fragment's largest component.
     rest = members.join(sets.drop("unit", "fine"), "digest")
