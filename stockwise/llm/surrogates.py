@@ -156,8 +156,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         .alias("surrogate")))
 
 
-def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with the entities in ``text`` replaced; adds ``n_entities``, all other columns stay as they are.
+def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str | None = "n_entities") -> DataFrame:
+    """``docs`` with the entities in ``text`` replaced and their number as ``count``; all other columns stay as they are.
+
+    An earlier column of that name is replaced; without a name the number is left out.
 
     ``key`` is a secret of the caller: the same key gives the same surrogates.
     Null texts stay null with 0 entities.  Rows with equal texts get equal
@@ -184,5 +186,5 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
                                                lambda a, b: F.array(a, b))), "")
     return (docs.withColumn(mark, F.md5(F.col(body).cast("binary"))).join(lists, mark, "left")
             .select(*[F.when(F.col(news).isNull(), F.col(body)).otherwise(joined).alias(text) if c == text
-                      else F.col(f"`{c}`") for c in docs.columns],
-                    F.coalesce("_n", F.lit(0)).alias("n_entities")))
+                      else F.col(f"`{c}`") for c in docs.columns if c != count],
+                    *[F.coalesce("_n", F.lit(0)).alias(c) for c in [count] if c]))
