@@ -30,10 +30,9 @@ def check_setup(wide: DataFrame, tol: float = TOL) -> DataFrame:
 
 def check_safety_stock(wide: DataFrame, stock: DataFrame, tol: float = TOL) -> DataFrame:
     """Cells claiming full stock service while stock is below the safety target."""
-    j = wide.join(stock.select("customer_id", "product_id", "safety_stock"),
-                  ["customer_id", "product_id"], "left")
-    bad = _true((F.col("safety_stock") > F.col("on_hand") + tol) & (F.col("stock_service") == 1))
-    return j.where(bad).select(*RUN, *CELL, "on_hand", "stock_service", "safety_stock")
+    full = wide.where(F.col("stock_service") == 1)
+    j = full.join(stock.select("customer_id", "product_id", "safety_stock"), ["customer_id", "product_id"])
+    return j.where(F.col("safety_stock") > F.col("on_hand") + tol).select(*RUN, *CELL, "on_hand", "stock_service", "safety_stock")
 
 
 def check_stock_backlog(wide: DataFrame, tol: float = TOL) -> DataFrame:
@@ -79,22 +78,24 @@ def check_plan_rules(wide: DataFrame, ogrid: DataFrame, capacity: DataFrame, fgr
     integral: negative or fractional output;
     backlog_no_forecast: backlog in a scored week without forecast.
     """
-    j = (wide.join(ogrid.select(*CELL, "demand"), list(CELL), "left")
-         .join(capacity.select("site", "period", "min_batch"), ["site", "period"], "left")
-         .join(fgrid.select("customer_id", "product_id", "period", "forecast"),
-               ["customer_id", "product_id", "period"], "left"))
     qty, setup = F.col("qty"), F.col("setup")
+    # Each rule's table meets only the cells that could break the rule.
+    exact = wide.where(F.col("affiliate_type") == 0).select(*RUN, *CELL, "qty").join(ogrid.select(*CELL, "demand"), list(CELL))
+    idle = fgrid.where(F.col("forecast") == 0).select("customer_id", "product_id", "period")
+    late = wide.where((F.col("backlog") > tol) & (F.col("period") < horizon.scored_before)).select(*RUN, *CELL)
     rules = [
-        ("type0_exact", (F.col("affiliate_type") == 0) & (F.abs(qty - F.col("demand")) > tol)),
         ("min_batch", (F.col("affiliate_type") == 1) & (qty > tol)
          & (qty + tol < F.col("min_batch") * setup)),
         ("setup_missing", (qty > tol) & (setup < 1 - tol)),
         ("integral", (qty < -tol) | (F.abs(qty - F.round(qty)) > tol)),
-        ("backlog_no_forecast", (F.col("backlog") > tol) & (F.col("period") < horizon.scored_before)
-         & (F.col("forecast") == 0)),
     ]
     broken = F.array_compact(F.array(*[F.when(_true(cond), F.lit(name)) for name, cond in rules]))
-    return j.select(*RUN, *CELL, F.explode(broken).alias("rule"))
+    # Site capacity has one row per site and week.
+    batches = wide.join(capacity.select("site", "period", "min_batch"), ["site", "period"], "left")
+    return (batches.select(*RUN, *CELL, F.explode(broken).alias("rule"))
+            .unionByName(exact.where(F.abs(qty - F.col("demand")) > tol).select(*RUN, *CELL, F.lit("type0_exact").alias("rule")))
+            .unionByName(late.join(idle, ["customer_id", "product_id", "period"])
+                         .select(*RUN, *CELL, F.lit("backlog_no_forecast").alias("rule"))))
 
 
 CHECKS = ("setup", "safety_stock", "stock_backlog", "capacity", "demand", "plan_rules")

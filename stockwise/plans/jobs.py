@@ -284,10 +284,8 @@ def _imported_tables(inputs: dict[str, DataFrame], horizon: Horizon) -> dict[str
     params = build_parameters(inputs, horizon)
     # The wide table feeds the stored variables and six checks: materialise it once.
     wide = materialise(sol.solution_wide(long))
-    enriched = sol.scenario_enrich(wide, params["stock_position"], params["forecast_grid"],
-                                   params["order_grid"], horizon)
-    variables = wide.join(enriched.select(*RUN, *sol.CELL, "opening_stock", "safety_stock",
-                                          "forecast", "demand"), [*RUN, *sol.CELL])
+    variables = sol.scenario_enrich(wide, params["stock_position"], params["forecast_grid"], params["order_grid"], horizon,
+                                    keep=[c for c in wide.columns if c not in (*RUN, *sol.CELL, "qty")])
     scenarios = inputs["solver_values"].select("scenario").distinct()
     # Site capacity once per scenario: the scenario names are a handful of values.
     names = scenarios.agg(F.sort_array(F.collect_set("scenario"))).scalar()

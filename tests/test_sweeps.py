@@ -9,6 +9,7 @@ import pytest
 
 from stockwise.operators import bounds as bo
 from stockwise.operators import pareto as pa
+from stockwise.operators import solutions as sol
 from stockwise.plans import jobs
 
 
@@ -64,3 +65,19 @@ def test_levels_are_planned_alike_together_and_alone(spark, roots, tmp_path):
     assert (full.tenths, full.service, full.revenue, full.objective) == (
         planned.candidate, planned.service, planned.revenue, planned.objective)
     assert together[60].revenue < full.revenue and full.utilisation <= 1
+
+
+def _steps(df, *marks):
+    """Lines of the optimized plan that hold all marks."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return [line for line in lines if all(m in line for m in marks)]
+
+
+def test_solver_cells_are_joined_once(spark):
+    rows = [("s", 1, f"{name}[{index}]", value) for name, index, value in (
+        ("x", "A,C,1,P,46", 5.0), ("y", "A,C,1,P,46", 1.0), ("x", "A,C,1,P,47", 0.0), ("x", "A,C,0,P,46", 2.0),
+        ("v", "C,P,46", 9.0), ("d", "A,C,P", 3.0), ("d", "B,C,P", 4.0), ("y", "A,C,1,P,45", 1.0))]
+    wide = sol.solution_wide(sol.ingest_solutions(spark.createDataFrame(rows, "scenario string, iteration int, name string, value double")))
+    assert sorted((r.affiliate_type, r.period, r.qty, r.setup, r.on_hand, r.unmet) for r in wide.collect()) == [
+        (0, 46, 2.0, None, None, None), (1, 46, 5.0, 1.0, 9.0, 3.0), (1, 47, 0.0, None, None, None)]
+    assert len(_steps(wide, "Join LeftOuter")) == 1
