@@ -8,9 +8,11 @@ from itertools import product
 import pytest
 
 from stockwise.operators import bounds as bo
+from stockwise.operators import evaluate as ev
 from stockwise.operators import pareto as pa
 from stockwise.operators import solutions as sol
 from stockwise.plans import jobs
+from stockwise.settings import Horizon
 
 
 def _sweep(plans, step, floor):
@@ -81,3 +83,17 @@ def test_solver_cells_are_joined_once(spark):
     assert sorted((r.affiliate_type, r.period, r.qty, r.setup, r.on_hand, r.unmet) for r in wide.collect()) == [
         (0, 46, 2.0, None, None, None), (1, 46, 5.0, 1.0, 9.0, 3.0), (1, 47, 0.0, None, None, None)]
     assert len(_steps(wide, "Join LeftOuter")) == 1
+
+
+def test_stock_is_projected_without_a_window_per_run(spark):
+    horizon, cell = Horizon(46, 2, 0), "site string, customer_id string, affiliate_type int, product_id string, period int"
+    plan = spark.createDataFrame([("s", 1, "A", "C", 1, "P", 46, 4), ("s", 2, "B", "C", 1, "P", 46, 1), ("s", 3, "X", "C", 0, "P", 46, 1)],
+                                 f"scenario string, iteration int, {cell}, qty bigint")
+    found = ev.inventory_projection(
+        plan, spark.createDataFrame([("C", "P", 2, 4.0)], "customer_id string, product_id string, opening_stock bigint, safety_stock double"),
+        spark.createDataFrame([("C", "P", 46, 1), ("C", "P", 47, 3)], "customer_id string, product_id string, period int, forecast bigint"),
+        ev.plan_arrivals(plan, spark.createDataFrame([("A", "C", 1), ("B", "C", 3)], "site string, customer_id string, lead_weeks int"), horizon),
+        spark.createDataFrame([("A", "C", "P"), ("B", "C", "P")], "site string, customer_id string, product_id string"), horizon)
+    assert sorted((r.iteration, r.period, r.on_hand, r.backlog) for r in found.collect()) == [
+        (1, 46, 1, 0), (1, 47, 2, 0), (2, 46, 1, 0), (2, 47, 0, 2)]
+    assert not _steps(found, "Window", "windowspecdefinition(scenario")
