@@ -12,7 +12,8 @@ from stockwise.operators import evaluate as ev
 from stockwise.operators import pareto as pa
 from stockwise.operators import solutions as sol
 from stockwise.plans import jobs
-from stockwise.settings import Horizon
+from stockwise.settings import DEFAULT_SETTINGS, PLAN_HORIZON, Horizon
+from stockwise.sources.tables import PLANNING_TABLES, scan_inputs
 
 
 def _sweep(plans, step, floor):
@@ -97,3 +98,9 @@ def test_stock_is_projected_without_a_window_per_run(spark):
     assert sorted((r.iteration, r.period, r.on_hand, r.backlog) for r in found.collect()) == [
         (1, 46, 1, 0), (1, 47, 2, 0), (2, 46, 1, 0), (2, 47, 0, 2)]
     assert not _steps(found, "Window", "windowspecdefinition(scenario")
+
+
+def test_stored_plan_cells_meet_one_table_per_run(spark, roots):
+    inputs = scan_inputs(spark, roots["sf0.001"], PLANNING_TABLES)
+    stored = jobs._planned_tables(inputs, {"made-up": 100.0}, PLAN_HORIZON, DEFAULT_SETTINGS)["variables"]
+    assert len(_steps(stored, "Join LeftOuter", "iteration#")) == 1
