@@ -2,11 +2,12 @@
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from stockwise.llm.token_files import WaveletMatrix, find_tokens, read_token_files, write_token_files
+from stockwise.llm.token_files import WaveletMatrix, WordEncoder, find_tokens, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -27,6 +28,24 @@ ODD = [None, "", " ", "plain words", "Tab\tand\x1cseparator here　wide", "é
        "<|endoftext|> inside<|startoftext|>text", "x" * 5000, "你好 \U0001f642\U0001f642", "line\nline\r\n\n  end ", "a b\x85c"]
 
 
+def test_each_word_reaches_the_tokenizer_once_whatever_marks_surround_it():
+    encoder, seen = WordEncoder(Path(TOKENIZER).read_text()), []
+    library, encode_new = encoder.tokenizer, encoder.encode_new
+
+    def recorded(text, lengths):
+        seen.extend(np.split(text, np.cumsum(lengths)[:-1]))
+        return encode_new(text, lengths)
+
+    encoder.encode_new = recorded
+    texts = ["word, (word) word. 7word word;word", "", "word! İ.İ it's <|endoftext|>word word'll", "Σίσυφος. слово, слово", "\u0301word.\u0301 e\u0301."]
+    for _ in range(2):
+        ids, counts = encoder.encode_texts(texts)
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [
+            library.encode(t, add_special_tokens=False).ids for t in texts]
+    words = ["".join(map(chr, w)) for w in seen]
+    assert words.count("word") == 1 and words.count("слово") == 1 and len(words) == len(set(words))
+
+
 def test_files_hold_what_the_library_encodes(spark, tmp_path):
     from tokenizers import Tokenizer
 
