@@ -481,9 +481,10 @@ def _planned_tables(inputs: dict[str, DataFrame], levels: dict[str, float], hori
     won = materialise(pa.sweep_winners(totals, settings.step, settings.floor, settings.threshold_slack))
     ranked = pa.rank_iterations(totals.join(won, ["scenario", "candidate"])
                                 .select(*RUN, "s_total", "backlog_total", "service", "revenue"))
-    # The plans that the sweep chose, under the first iteration each wins.
-    cells = plan.withColumnRenamed("iteration", "candidate").join(won.drop("last_iteration"), ["scenario", "candidate"])
-    by_variant = sol.output_by_variant(cells, params["order_grid"])
+    # The plans that the sweep chose, under the first iteration each wins: a few rows, which go to the cells, since
+    # cells dealt out by plan would fill one task for each plan.
+    cells = plan.withColumnRenamed("iteration", "candidate").join(F.broadcast(won.drop("last_iteration")), ["scenario", "candidate"])
+    by_variant = materialise(sol.output_by_variant(cells, params["order_grid"]))
     # Variants with orders that a plan leaves out entirely count with a fill rate of 0.
     ordered = (params["order_grid"].groupBy(*sol.VARIANT).agg(F.sum("demand").alias("demand"))
                .agg(F.count_if(F.col("demand") > 0)).scalar())

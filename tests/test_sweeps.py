@@ -104,3 +104,10 @@ def test_stored_plan_cells_meet_one_table_per_run(spark, roots):
     inputs = scan_inputs(spark, roots["sf0.001"], PLANNING_TABLES)
     stored = jobs._planned_tables(inputs, {"made-up": 100.0}, PLAN_HORIZON, DEFAULT_SETTINGS)["variables"]
     assert len(_steps(stored, "Join LeftOuter", "iteration#")) == 1
+
+
+def test_cells_are_not_dealt_out_by_plan(spark, roots):
+    inputs = scan_inputs(spark, roots["sf0.001"], PLANNING_TABLES)
+    stored = jobs._planned_tables(inputs, {"made-up": 100.0}, PLAN_HORIZON, DEFAULT_SETTINGS)["by_site"]
+    joins = _steps(stored, "Join Inner", "candidate#")
+    assert len(joins) == 1 and "strategy=broadcast" in joins[0]
