@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from stockwise.llm.embedding_links import near_embeddings
-from stockwise.llm.jaccard_join import Overlap, near_duplicates
+from stockwise.llm.jaccard_join import Overlap, near_duplicates, shared_fragments
 from stockwise.llm.mixing import mix_sources
 
 
@@ -134,3 +134,11 @@ def test_fingerprints_of_few_documents(spark):
         _, prints, edited = compare_in_order([*own, *own[:1]]) if n else ([], [], [])
         assert [(f[0], f[1], f[3], f[4]) for f in found] == [
             (i, len(t), prints[i].tobytes().hex(), edited[i].tobytes().hex()) for i, t in enumerate(own)]
+
+
+def test_fragments_are_dealt_out_once(spark):
+    rows = [(1, 10, 0, 2), (1, 11, 0, 3), (1, 11, 1, 3), (2, 10, 0, 2), (2, 10, 0, 2), (3, 12, 0, 1)]
+    found = shared_fragments(spark.createDataFrame(rows, "fragment bigint, digest bigint, cut int, room int"))
+    assert sorted(map(tuple, found.collect())) == [(*row, 3) for row in rows[:3]]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
