@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from stockwise.llm import bpe_codec
 from stockwise.llm.token_files import WaveletMatrix, WordEncoder, find_tokens, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -46,6 +47,35 @@ def test_each_word_reaches_the_tokenizer_once_whatever_marks_surround_it():
     assert words.count("word") == 1 and words.count("слово") == 1 and len(words) == len(set(words))
 
 
+CASES = ["Word WORD word wOrd. Слово СЛОВО", "<|ENDOFTEXT|> <|endoftext|>WORD WORD<|EndOfText|>", "H\u0331 T\u0308E I\u0307 İ İSTANBUL ŉ ǅ",
+         "\u212Aelvin ΣΟΣ ΣΟς \u0374α WORD'S Word'Ll 1St X2Y", "ÉTÉ été E\u0301TE\u0301 ß ẞ ǰ J\u030C"]
+
+
+def test_words_that_differ_in_case_only_reach_the_tokenizer_once():
+    encoder, seen = WordEncoder(Path(TOKENIZER).read_text()), []
+    library, encode_new = encoder.tokenizer, encoder.encode_new
+
+    def recorded(text, lengths):
+        seen.extend("".join(map(chr, w)) for w in np.split(text, np.cumsum(lengths)[:-1]))
+        return encode_new(text, lengths)
+
+    encoder.encode_new = recorded
+    ids, counts = encoder.encode_texts(CASES)
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [
+        library.encode(t, add_special_tokens=False).ids for t in CASES]
+    assert [w for w in seen if w.lower() in ("word", "слово")] in (["word", "слово"], ["слово", "word"])
+
+
+def test_words_that_take_over_from_each_other_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(bpe_codec, "PLACE_BITS", 2)
+    encoder = WordEncoder(Path(TOKENIZER).read_text())
+    encoder.remembered = 40
+    for text in ["one two three four five six seven eight nine ten", "ten, nine; eight: seven one One ten 10", *CASES] * 2:
+        ids, counts = encoder.encode_texts([text, "", text])
+        alone = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == alone * 2 and counts.tolist() == [len(alone), 0, len(alone)]
+
+
 def test_files_hold_what_the_library_encodes(spark, tmp_path):
     from tokenizers import Tokenizer
 
