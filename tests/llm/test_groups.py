@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from stockwise.llm.components import components
 from stockwise.llm.embedding_links import near_embeddings
 from stockwise.llm.jaccard_join import Overlap, near_duplicates, shared_fragments
 from stockwise.llm.mixing import mix_sources
@@ -142,3 +143,25 @@ def test_fragments_are_dealt_out_once(spark):
     assert sorted(map(tuple, found.collect())) == [(*row, 3) for row in rows[:3]]
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange") == 1
+
+
+def test_connecting_few_links_takes_few_tasks(spark):
+    """The driver keeps a record of every task, so their number must not be that of all shuffles times the partitions."""
+    context, parts = spark.sparkContext, 40
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51)], "a bigint, b bigint")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("few-links", "connects few links")
+        found = {r.node: r.component for r in components(links).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {i: 0 for i in range(31)} | {50: 50, 51: 50}
+    status = context.statusTracker()
+    stages = {s for j in status.getJobIdsForGroup("few-links") for s in status.getJobInfo(j).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+    assert tasks <= 25 * parts
